@@ -31,7 +31,7 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 def accel_tangent(anglez: str | Column) -> Column:
     """Arm angle in radians, clipped to +-0.99999, as the horizontal/vertical split uses it."""
-    return clip(_col(anglez) * F.lit(math.pi / 180.0), -0.99999, 0.99999)
+    return clip((_col(anglez) / F.lit(180.0)) * F.lit(math.pi), -0.99999, 0.99999)
 
 
 def horizontal_accel(anglez: str | Column, enmo: str | Column) -> Column:
