@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-The SQL files sit beside this module, one per job, named after the job.  They read the
-raw tables as views named accel_samples, sleep_events and test_samples, and are used
-by the tests to check the Spark jobs on small tables.
+`feature_grid.sql` holds the shared steps as the body of a WITH clause; every other
+file in the folder is the final SELECT of one job, named after the job.  The SQL reads
+the raw tables as views named accel_samples, sleep_events and test_samples.  The tests
+run it with DuckDB on small tables and compare with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -10,11 +11,31 @@ from __future__ import annotations
 from importlib import resources
 
 SQL_PACKAGE = "actigrid.plans.sql"
+SHARED = "feature_grid"
+
+# The unlabelled table goes through the same steps with an empty event log.
+UNLABELLED_SOURCES = {
+    "FROM accel_samples": "FROM test_samples",
+    "FROM sleep_events": "FROM (SELECT * FROM sleep_events WHERE false) AS no_events",
+}
+
+
+def _read(name: str) -> str:
+    return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(SQL_PACKAGE).iterdir() if p.name.endswith(".sql"))
+    names = [p.name[:-4] for p in resources.files(SQL_PACKAGE).iterdir() if p.name.endswith(".sql")]
+    return sorted([n for n in names if n != SHARED] + ["inference_feature_table"])
 
 
 def load_sql(name: str) -> str:
-    return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text()
+    """Complete DuckDB statement for a job."""
+    shared = _read(SHARED)
+    if name == "inference_feature_table":
+        for old, new in UNLABELLED_SOURCES.items():
+            shared = shared.replace(old, new)
+        final = _read("sleep_feature_table")
+    else:
+        final = _read(name)
+    return f"WITH {shared}\n{final}"
