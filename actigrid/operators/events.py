@@ -32,17 +32,40 @@ def _with_order(events: DataFrame, params: GridParams) -> DataFrame:
             .withColumn("_night_chunk", F.floor(F.col("night") / F.lit(params.chunk_nights))))
 
 
+def _hours_between(start, end):
+    seconds = seconds_since_epoch(end) - seconds_since_epoch(start)
+    return (seconds.cast("double") / F.lit(3600.0)).cast("long")
+
+
+def _event_scan(events: DataFrame, params: GridParams) -> DataFrame:
+    """One ordered scan giving each event its neighbours' start and step."""
+    ordered = _with_order(events, params)
+    return ordered_scan(ordered, ["series_id"], "_night_chunk", EVENT_ORDER,
+                        lag_cols=["night", "step", "event_start"],
+                        lead_cols=["step", "event_start"])
+
+
+def _bounds_columns(start, end, event, params: GridParams) -> dict:
+    span = F.make_dt_interval(hours=F.lit(params.impute_hours))
+    new_end = F.coalesce(end, start + span)
+    new_start = F.coalesce(start, end - span)
+    return {
+        "event_start": new_start,
+        "event_end": new_end,
+        "target": F.when(new_start.isNull() & new_end.isNull(), F.lit(-1))
+                   .when(event == "onset", F.lit(0)).otherwise(F.lit(1)),
+        "offset": _hours_between(new_start, new_end) * F.lit(params.steps_per_hour),
+    }
+
+
 def event_intervals(events: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
     """Add event_end: the next event's start minus one step, null without one.
 
     Input: typed events (series_id, night, event, step, event_start).
     """
-    ordered = _with_order(events, params)
-    scanned = ordered_scan(ordered, ["series_id"], "_night_chunk", EVENT_ORDER,
-                           lead_cols=["event_start"])
-    return (scanned
-            .withColumn("event_end", F.col("next_event_start")
-                        - F.make_dt_interval(secs=F.lit(params.step_seconds)))
+    step = F.make_dt_interval(secs=F.lit(params.step_seconds))
+    return (_event_scan(events, params)
+            .withColumn("event_end", F.col("next_event_start") - step)
             .select("series_id", "night", "event", "step", "event_start", "event_end"))
 
 
@@ -54,34 +77,33 @@ def impute_bounds(intervals: DataFrame, params: GridParams = DEFAULT_PARAMS) ->
     null, else 0 for an onset and 1 otherwise.  offset = steps_per_hour times the whole
     hours between the bounds, truncated toward zero.
     """
-    span = F.make_dt_interval(hours=F.lit(params.impute_hours))
-    s, e = F.col("event_start"), F.col("event_end")
-    filled = intervals.withColumns({
-        "event_end": F.coalesce(e, s + span),
-        "event_start": F.coalesce(s, e - span),
-    })
-    seconds = (seconds_since_epoch("event_end") - seconds_since_epoch("event_start"))
-    whole_hours = (seconds.cast("double") / F.lit(3600.0)).cast("long")
-    return filled.withColumns({
-        "target": F.when(F.col("event_start").isNull() & F.col("event_end").isNull(), F.lit(-1))
-                   .when(F.col("event") == "onset", F.lit(0)).otherwise(F.lit(1)),
-        "offset": whole_hours * F.lit(params.steps_per_hour),
-    })
-
-
-def imputed_events(bounds: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """Collapse runs of unscored events and impute the step each kept event labels.
-
-    A row is dropped when both bounds are null and the previous row has no offset (or
-    there is no previous row), so a run of unscored nights leaves one -1 marker.  step2 =
-    step, else for an onset previous step + previous offset, for a wakeup next step -
-    own offset; neighbours are read before dropping.  target_sw = the event score.
+    return intervals.withColumns(
+        _bounds_columns(F.col("event_start"), F.col("event_end"), F.col("event"), params))
+
+
+def imputed_events(events: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """Typed events -> kept events with their imputed step, from one ordered scan.
+
+    Interval end, imputed bounds, state code and offset of a row and of its previous
+    row all follow from the neighbours' original start and step: the previous row's
+    end is this row's start minus one step.  A row is dropped when both its bounds
+    are null and the previous row has no offset (or there is none), so a run of
+    unscored nights leaves one -1 marker.  step2 = step, else for an onset previous
+    step + previous offset, for a wakeup next step - own offset (neighbours read before
+    dropping).  target_sw = the event score.
     """
-    ordered = _with_order(bounds, params)
-    scanned = ordered_scan(ordered, ["series_id"], "_night_chunk", EVENT_ORDER,
-                           lag_cols=["step", "offset"], lead_cols=["step"])
+    one_step = F.make_dt_interval(secs=F.lit(params.step_seconds))
+    scanned = _event_scan(events, params)
+    own = _bounds_columns(F.col("event_start"), F.col("next_event_start") - one_step, F.col("event"), params)
+    has_prev = F.col("prev_night").isNotNull()
+    prev_end = F.when(has_prev, F.col("event_start") - one_step)
+    prev = _bounds_columns(F.col("prev_event_start"), prev_end, F.lit("onset"), params)
+    prev_offset = F.when(has_prev, prev["offset"])
+    rows = scanned.select(
+        "series_id", "night", "event", "step", "prev_step", "next_step",
+        *[c.alias(k) for k, c in own.items()], prev_offset.alias("prev_offset"))
     unknown = F.col("event_start").isNull() & F.col("event_end").isNull()
-    kept = scanned.where(~(unknown & F.col("prev_offset").isNull()))
+    kept = rows.where(~(unknown & F.col("prev_offset").isNull()))
     step2 = (F.when(F.col("step").isNotNull(), F.col("step"))
              .when(F.col("event") == "onset", F.col("prev_step") + F.col("prev_offset"))
              .when(F.col("event") == "wakeup", F.col("next_step") - F.col("offset")))
@@ -93,4 +115,4 @@ def imputed_events(bounds: DataFrame, params: GridParams = DEFAULT_PARAMS) -> Da
 
 def prepare_events(events: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
     """Typed events -> imputed events, ready to attach to samples."""
-    return imputed_events(impute_bounds(event_intervals(events, params), params), params)
+    return imputed_events(events, params)

@@ -28,34 +28,35 @@ def _bands_column(params: GridParams):
                      for score, lo, hi in params.bands()])
 
 
-def band_marks(labelled: DataFrame, side: str, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """(series_id, pos, band_score) marked on one side of the anchors, one row per mark.
+def band_marks(labelled: DataFrame, sides: tuple[str, ...] = (BEFORE, AFTER),
+               params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """(series_id, pos, side, band_score): one row per distinct mark.
 
-    labelled: label_samples output (anchors are rows with ev_sw not null).
+    labelled: label_samples output (anchors are rows with ev_sw not null).  Both sides
+    come from one pass over the anchors.
     """
     anchors = (labelled.where(F.col("ev_sw").isNotNull())
                .select("series_id", F.col("pos").alias("_anchor"), "n_rows"))
-    banded = anchors.select("series_id", "_anchor", "n_rows", F.explode(_bands_column(params)).alias("b"))
-    if side == BEFORE:
-        banded = banded.where(F.col("_anchor") - F.col("b.hi") >= 0)
-        sign = -1
-    elif side == AFTER:
-        banded = banded.where(F.col("_anchor") + F.col("b.hi") <= F.col("n_rows") - 1)
-        sign = 1
-    else:
-        raise ValueError(side)
-    marks = (banded
-             .select("series_id", "_anchor", F.col("b.score").cast("int").alias("band_score"),
+    side_list = F.array(*[F.lit(s) for s in sides])
+    banded = anchors.select("series_id", "_anchor", "n_rows",
+                            F.explode(_bands_column(params)).alias("b"),
+                            ).select("*", F.explode(side_list).alias("side"))
+    edge_ok = (F.when(F.col("side") == BEFORE, F.col("_anchor") - F.col("b.hi") >= 0)
+               .otherwise(F.col("_anchor") + F.col("b.hi") <= F.col("n_rows") - 1))
+    sign = F.when(F.col("side") == BEFORE, F.lit(-1)).otherwise(F.lit(1))
+    marks = (banded.where(edge_ok)
+             .select("series_id", "_anchor", "side", sign.alias("_sign"),
+                     F.col("b.score").cast("int").alias("band_score"),
                      F.explode(F.sequence(F.col("b.lo") + 1, F.col("b.hi"))).alias("_d"))
-             .select("series_id", (F.col("_anchor") + F.lit(sign) * F.col("_d")).alias("pos"),
-                     "band_score"))
-    return marks.dropDuplicates(["series_id", "pos", "band_score"])
+             .select("series_id", (F.col("_anchor") + F.col("_sign") * F.col("_d")).alias("pos"),
+                     "side", "band_score"))
+    return marks.dropDuplicates(["series_id", "pos", "side", "band_score"])
 
 
 def band_totals(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
     """(series_id, pos, band_total): sum of the distinct band marks of both sides."""
-    both = band_marks(labelled, BEFORE, params).unionByName(band_marks(labelled, AFTER, params))
-    return both.groupBy("series_id", "pos").agg(F.sum("band_score").alias("band_total"))
+    return (band_marks(labelled, (BEFORE, AFTER), params)
+            .groupBy("series_id", "pos").agg(F.sum("band_score").alias("band_total")))
 
 
 def with_proximity(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:

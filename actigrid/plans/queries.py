@@ -72,7 +72,7 @@ def event_bounds_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _imputed_events(impute_bounds(event_intervals(spark, data_dir), P), P)
+    return _imputed_events(events_typed(spark, data_dir), P)
 
 
 # ---- per-sample stage -----------------------------------------------------------------
@@ -110,7 +110,7 @@ def sleep_state_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bands(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     imputed = imputed_events(spark, data_dir)
     labelled = label_samples(samples_with_repeats(spark, data_dir), imputed, P)
-    marks = band_marks(labelled, side, P)
+    marks = band_marks(labelled, (side,), P)
     return (marks.join(labelled.select("series_id", "pos", "step"), on=["series_id", "pos"])
             .select("series_id", "step", "band_score"))
 
