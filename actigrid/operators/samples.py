@@ -78,14 +78,15 @@ def attach_events(samples: DataFrame, events: DataFrame | None,
 def clock_columns(first_time: Column, params: GridParams = DEFAULT_PARAMS) -> dict[str, Column]:
     """daily_step, day_index and dayofweek from step and the recording's first time.
 
-    offset = hour * steps_per_hour + minute * steps_per_minute + second / step_seconds of
-    the first sample; steps drive the clock, so clock changes do not move later samples.
+    offset = the first sample's time of day in steps (seconds since midnight divided by
+    step_seconds); steps drive the clock, so clock changes do not move later samples.
     dayofweek is the first day's weekday (Monday 0) plus day_index mod 7, not wrapped.
     """
     s = params.slots_per_day
-    offset = (F.hour(first_time).cast("double") * F.lit(params.steps_per_hour)
-              + F.minute(first_time).cast("double") * F.lit(60.0 / params.step_seconds)
-              + F.second(first_time).cast("double") / F.lit(float(params.step_seconds)))
+    seconds = (F.hour(first_time).cast("double") * F.lit(3600.0)
+               + F.minute(first_time).cast("double") * F.lit(60.0)
+               + F.second(first_time).cast("double"))
+    offset = seconds / F.lit(float(params.step_seconds))
     x = F.col("step").cast("double") + offset
     day_index = F.floor(x / F.lit(float(s))).cast("bigint")
     return {
