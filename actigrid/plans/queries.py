@@ -349,3 +349,23 @@ def approx_series_enmo_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_angles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_angles(samples_typed(spark, data_dir))
+
+
+# ---- models ---------------------------------------------------------------------------
+
+def sleep_state_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awake probability of every labelled row from a model that never saw its recording."""
+    from actigrid.plans.models import cross_fitted_awake_probability
+    return cross_fitted_awake_probability(sleep_feature_table(spark, data_dir), params=P)
+
+
+def proximity_score_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closeness-to-event score learnt on labelled recordings, predicted on unlabelled ones."""
+    from actigrid.plans.models import predict_closeness
+    return predict_closeness(sleep_feature_table(spark, data_dir), inference_feature_table(spark, data_dir), P)
+
+
+def event_onset_wakeup_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate onsets and wakeups with scores on unlabelled recordings."""
+    from actigrid.plans.models import detect_events
+    return detect_events(sleep_feature_table(spark, data_dir), inference_feature_table(spark, data_dir), P)
