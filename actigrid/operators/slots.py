@@ -36,13 +36,15 @@ def with_slot_counter(grid: DataFrame) -> DataFrame:
                            F.when(F.col("is_pad"), F.lit(0)).otherwise(running).cast("bigint"))
 
 
-def with_repeats(grid: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+def with_repeats(grid: DataFrame, params: GridParams = DEFAULT_PARAMS,
+                 with_counter: bool = False) -> DataFrame:
     """anglez_numrepeat, anglez_daycounter, anglez_nancounter and the validity flags.
 
     numrepeat: other rows of the slot with a reading exactly equal to this one (every
     copy counts); -1 without a finite reading.  daycounter: rows of the slot with a
     reading when this row has one, else 0.  nancounter: rows of the slot up to this day
-    whose numrepeat is above 0.
+    whose numrepeat is above 0.  with_counter also adds anglez_counter from the same
+    running window (valid when no day filter separates the two).
     """
     a = F.col("anglez")
     finite = (F.col("mask") == 1) & ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
@@ -58,6 +60,10 @@ def with_repeats(grid: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFr
     r = F.col("anglez_numrepeat")
     out = out.withColumn("anglez_nancounter",
                          F.sum((r > 0).cast("bigint")).over(w_run).cast("bigint"))
+    if with_counter:
+        running = F.sum(F.when(F.col("is_pad"), F.lit(0)).otherwise(F.col("mask"))).over(w_run)
+        out = out.withColumn("anglez_counter",
+                             F.when(F.col("is_pad"), F.lit(0)).otherwise(running).cast("bigint"))
     return out.withColumns({
         "anglez_nanexist": r > 0,
         "maybe_not_nan": r == 0,
@@ -91,8 +97,11 @@ def slot_stage(grid: DataFrame, days: tuple[int, ...] | list[int] | None = None,
     calendar day is in days and every later column is computed over the kept rows.
     """
     partitioned = by_slot(grid)
-    scoped = keep_days(with_slot_counter(partitioned), days)
-    stats = with_slot_statistics(with_repeats(scoped, params))
+    if days is None:
+        stats = with_slot_statistics(with_repeats(partitioned, params, with_counter=True))
+    else:
+        scoped = keep_days(with_slot_counter(partitioned), days)
+        stats = with_slot_statistics(with_repeats(scoped, params))
     return with_series_maxima(stats, keep_days(partitioned, days))
 
 

@@ -24,9 +24,19 @@ def _read(name: str) -> str:
     return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text()
 
 
+# The study window: the recording with the most distinct samples on days of month 14-16,
+# and only those days, applied after the reading counter and before the cross-day steps.
+STUDY_SCOPE = (
+    "grid_scope AS (\n    SELECT * FROM grid_labelled",
+    "grid_scope AS (\n    SELECT * FROM grid_labelled\n    WHERE \"day\" IN (14, 15, 16) AND series_id = (\n"
+    "        SELECT series_id FROM typed_samples WHERE day(event_start) IN (14, 15, 16) GROUP BY series_id\n"
+    "        ORDER BY count(DISTINCT step) DESC, series_id LIMIT 1)",
+)
+
+
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(SQL_PACKAGE).iterdir() if p.name.endswith(".sql")]
-    return sorted([n for n in names if n != SHARED] + ["inference_feature_table"])
+    return sorted([n for n in names if n != SHARED] + ["inference_feature_table", "reference_window_features"])
 
 
 def load_sql(name: str) -> str:
@@ -36,6 +46,10 @@ def load_sql(name: str) -> str:
         for old, new in UNLABELLED_SOURCES.items():
             shared = shared.replace(old, new)
         final = _read("sleep_feature_table")
+    elif name == "reference_window_features":
+        assert STUDY_SCOPE[0] in shared
+        shared = shared.replace(*STUDY_SCOPE)
+        final = _read("sleep_feature_table")
     else:
         final = _read(name)
     return f"WITH {shared}\n{final}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
+from actigrid.functions.timeparse import wall_time
 from actigrid.operators import reports
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
@@ -230,18 +231,20 @@ def reference_window_features(spark: SparkSession, data_dir: str, sid: str | Non
                               days: Sequence[int] = DEFAULT_STUDY_DAYS) -> DataFrame:
     """The feature table for one recording, cross-day steps over days of month 14-16.
 
-    sid defaults to the recording with the most distinct samples, found with one small
-    aggregate; pass it explicitly to skip that lookup.
+    sid defaults to the recording with the most distinct samples on those days, found
+    with one small aggregate; pass it explicitly to skip that lookup.
     """
     if sid is None:
-        sid = longest_recording(spark, data_dir)
+        sid = study_recording(spark, data_dir, days)
     return feature_table(samples_with_repeats(spark, data_dir), events_typed(spark, data_dir), P,
                          days=days, series=[sid] if sid is not None else [])
 
 
-def longest_recording(spark: SparkSession, data_dir: str) -> str | None:
-    """series_id with the most distinct steps (ties: smallest id); None for an empty table."""
-    row = (raw_samples(spark, data_dir).groupBy("series_id")
+def study_recording(spark: SparkSession, data_dir: str,
+                    days: Sequence[int] = DEFAULT_STUDY_DAYS) -> str | None:
+    """series_id with the most distinct steps on the given days of month (ties: smallest id)."""
+    on_days = F.dayofmonth(wall_time("timestamp")).isin(list(days))
+    row = (raw_samples(spark, data_dir).where(on_days).groupBy("series_id")
            .agg(F.count_distinct("step").alias("n"))
            .orderBy(F.col("n").desc(), F.col("series_id")).limit(1).collect())
     return row[0]["series_id"] if row else None

@@ -147,10 +147,13 @@ grid_labelled AS (
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS anglez_counter
     FROM grid
 ),
+grid_scope AS (
+    SELECT * FROM grid_labelled
+),
 repeat_pairs AS (
     SELECT g.series_id, g."index", count(o."index") AS same_rows
-    FROM grid_labelled g
-    JOIN grid_labelled o
+    FROM grid_scope g
+    JOIN grid_scope o
       ON g.series_id = o.series_id AND g.daily_step = o.daily_step AND g.anglez = o.anglez
      AND o.mask = 1 AND NOT isnan(o.anglez) AND NOT isinf(o.anglez)
     WHERE g.mask = 1 AND NOT isnan(g.anglez) AND NOT isinf(g.anglez)
@@ -160,7 +163,7 @@ repeats AS (
     SELECT g.*, coalesce(rp.same_rows - 1, -1) AS anglez_numrepeat,
            CASE WHEN g.mask = 1 THEN sum(g.mask) OVER (PARTITION BY g.series_id, g.daily_step) ELSE 0 END
                AS anglez_daycounter
-    FROM grid_labelled g LEFT JOIN repeat_pairs rp ON g.series_id = rp.series_id AND g."index" = rp."index"
+    FROM grid_scope g LEFT JOIN repeat_pairs rp ON g.series_id = rp.series_id AND g."index" = rp."index"
 ),
 validity AS (
     SELECT *,

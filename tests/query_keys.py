@@ -31,6 +31,7 @@ KEYS = {
     "max_normalized_columns": ["series_id", "index"],
     "sleep_feature_table": ["series_id", "index"],
     "inference_feature_table": ["series_id", "index"],
+    "reference_window_features": ["series_id", "index"],
     "feature_preview": ["series_id", "index"],
     "label_balance": ["series_id"],
     "daily_wear_coverage": ["series_id", "day_index"],
