@@ -14,7 +14,7 @@ every sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actigrid.params import DEFAULT_PARAMS, GridParams
@@ -59,13 +59,70 @@ def band_totals(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS) -> Dat
             .groupBy("series_id", "pos").agg(F.sum("band_score").alias("band_total")))
 
 
-def with_proximity(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """Add target_sw = event score on anchors + band totals; 0 becomes null."""
-    totals = band_totals(labelled, params)
-    joined = labelled.join(totals, on=["series_id", "pos"], how="left")
+def _locate_chunks(marks: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Give marks the step chunk holding their position.
+
+    Positions are contiguous across a recording's non-empty chunks, so a position belongs
+    to the last chunk whose first position is at or before it.  Only marks that left
+    their anchor's chunk come here (a few per chunk edge), so the window per recording
+    holds the recording's chunk starts and those marks only.
+    """
+    starts = chunks.select("series_id", F.col("chunk_base").alias("pos"), "_chunk",
+                           F.lit(0).alias("_is_mark"), F.lit(None).cast("int").alias("band_score"),
+                           F.lit(None).cast("string").alias("side"))
+    probes = marks.select("series_id", "pos", F.lit(None).cast("bigint").alias("_chunk"),
+                          F.lit(1).alias("_is_mark"), "band_score", "side")
+    w = (Window.partitionBy("series_id").orderBy("pos", "_is_mark")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (starts.unionByName(probes)
+            .withColumn("_chunk", F.last("_chunk", ignorenulls=True).over(w))
+            .where(F.col("_is_mark") == 1)
+            .select("series_id", "_chunk", "pos", "side", "band_score"))
+
+
+def with_proximity(labelled: DataFrame, chunks: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """Add target_sw = event score on anchors + band totals; 0 becomes null.
+
+    labelled: label_samples(..., with_chunks=True) rows, hash-partitioned by
+    (series_id, _chunk); chunks: its per-chunk table.  Each mark takes its anchor's chunk
+    (or, past the chunk's edge, the chunk found by _locate_chunks) and the marks are
+    unioned into the samples' partitioning, so the samples are not shuffled again.
+    """
+    anchors = (labelled.where(F.col("ev_sw").isNotNull())
+               .select("series_id", "_chunk", F.col("pos").alias("_anchor"), "n_rows",
+                       "chunk_base", "chunk_rows"))
+    side_list = F.array(*[F.lit(x) for x in (BEFORE, AFTER)])
+    banded = (anchors.select("*", F.explode(_bands_column(params)).alias("b"))
+              .select("*", F.explode(side_list).alias("side")))
+    edge_ok = (F.when(F.col("side") == BEFORE, F.col("_anchor") - F.col("b.hi") >= 0)
+               .otherwise(F.col("_anchor") + F.col("b.hi") <= F.col("n_rows") - 1))
+    sign = F.when(F.col("side") == BEFORE, F.lit(-1)).otherwise(F.lit(1))
+    marks = (banded.where(edge_ok)
+             .select("series_id", "_chunk", "chunk_base", "chunk_rows", "_anchor", "side",
+                     sign.alias("_sign"), F.col("b.score").cast("int").alias("band_score"),
+                     F.explode(F.sequence(F.col("b.lo") + 1, F.col("b.hi"))).alias("_d"))
+             .withColumn("pos", F.col("_anchor") + F.col("_sign") * F.col("_d")))
+    inside = (F.col("pos") >= F.col("chunk_base")) & (F.col("pos") < F.col("chunk_base") + F.col("chunk_rows"))
+    local = marks.where(inside).select("series_id", "_chunk", "pos", "side", "band_score")
+    crossing = _locate_chunks(marks.where(~inside), chunks)
+    totals = (local.unionByName(crossing)
+              .repartition("series_id", "_chunk")
+              .dropDuplicates(["series_id", "_chunk", "pos", "side", "band_score"])
+              .groupBy("series_id", "_chunk", "pos").agg(F.sum("band_score").cast("bigint").alias("_band")))
+    rows = labelled.withColumn("_band", F.lit(None).cast("bigint"))
+    extra = totals
+    for c in rows.columns:
+        if c not in extra.columns:
+            extra = extra.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
+    both = rows.withColumn("_is_mark", F.lit(False)).unionByName(
+        extra.withColumn("_is_mark", F.lit(True)).select(*rows.columns, "_is_mark"))
+    w = Window.partitionBy("series_id", "_chunk", "pos")
+    scored = (both.withColumn("_band_sum", F.sum("_band").over(w))
+              .where(~F.col("_is_mark")))
     total = (F.coalesce(F.col("ev_sw").cast("bigint"), F.lit(0))
-             + F.coalesce(F.col("band_total").cast("bigint"), F.lit(0)))
-    return joined.withColumn("target_sw", F.nullif(total, F.lit(0).cast("bigint"))).drop("band_total")
+             + F.coalesce(F.col("_band_sum"), F.lit(0).cast("bigint")))
+    return (scored.withColumn("target_sw", F.nullif(total, F.lit(0).cast("bigint")))
+            .drop("_band", "_band_sum", "_is_mark"))
 
 
 def without_proximity(labelled: DataFrame) -> DataFrame:

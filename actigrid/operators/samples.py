@@ -97,17 +97,20 @@ def clock_columns(first_time: Column, params: GridParams = DEFAULT_PARAMS) -> di
 
 
 def label_samples(samples: DataFrame, events: DataFrame | None,
-                  params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+                  params: GridParams = DEFAULT_PARAMS, with_chunks: bool = False):
     """One row per distinct sample with clock, attached event, state, change and mask.
 
     Columns: series_id, _chunk, step, event_start, anglez, enmo, daily_step, day_index,
     dayofweek, event_end, target, ev_target, ev_sw, diff_anglez, mask, pos, n_rows.
     pos is the 0-based position in the recording's step order and n_rows its length.
+    With with_chunks, returns (rows, chunks): rows also carry chunk_base and chunk_rows,
+    and chunks is the per-chunk table (series_id, _chunk, chunk_base, chunk_rows).
     """
     attached = attach_events(samples, events, params)
-    scanned = ordered_scan(attached, ["series_id"], "_chunk", ["step"],
-                           lag_cols=["anglez"], ffill_cols=["ev_target"],
-                           first_cols=["event_start"], position="pos", total_rows="n_rows")
+    scanned, chunks = ordered_scan(attached, ["series_id"], "_chunk", ["step"],
+                                   lag_cols=["anglez"], ffill_cols=["ev_target"],
+                                   first_cols=["event_start"], position="pos", total_rows="n_rows",
+                                   chunk_bounds=True)
     cols = clock_columns(F.col("first_event_start"), params)
     cols.update({
         "event_end": F.col("ev_end"),
@@ -115,7 +118,9 @@ def label_samples(samples: DataFrame, events: DataFrame | None,
         "diff_anglez": F.coalesce(F.abs(F.col("anglez") - F.col("prev_anglez")), F.lit(0.0)),
         "mask": F.when(F.col("anglez").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
     })
-    return (scanned.withColumns(cols)
+    extra = ["chunk_base", "chunk_rows"] if with_chunks else []
+    rows = (scanned.withColumns(cols)
             .select("series_id", "_chunk", "step", "event_start", "anglez", "enmo",
                     "daily_step", "day_index", "dayofweek", "event_end", "target",
-                    "ev_target", "ev_sw", "diff_anglez", "mask", "pos", "n_rows"))
+                    "ev_target", "ev_sw", "diff_anglez", "mask", "pos", "n_rows", *extra))
+    return (rows, chunks) if with_chunks else rows

@@ -21,7 +21,8 @@ def ordered_scan(df: DataFrame, part: Sequence[str], chunk: str, order: Sequence
                  lag_cols: Sequence[str] = (), lead_cols: Sequence[str] = (),
                  ffill_cols: Sequence[str] = (), sum_cols: Sequence[str] = (),
                  first_cols: Sequence[str] = (), last_cols: Sequence[str] = (),
-                 position: str | None = None, total_rows: str | None = None) -> DataFrame:
+                 position: str | None = None, total_rows: str | None = None,
+                 chunk_bounds: bool = False):
     """Add ordered-scan columns, computed per `part` in `order`.
 
     chunk must be a column that never decreases along `order` within `part` (for
@@ -35,6 +36,10 @@ def ordered_scan(df: DataFrame, part: Sequence[str], chunk: str, order: Sequence
       first_c  value on the part's first row (first_cols);
       last_c   value on the part's last row (last_cols);
     plus `position` (0-based row number in the part) and `total_rows` (rows in the part).
+
+    With chunk_bounds, returns (rows, chunks): rows also carry chunk_base (position of
+    the chunk's first row) and chunk_rows, and chunks is the per-chunk table
+    (part, chunk, chunk_base, chunk_rows), one row per non-empty chunk.
     """
     part = list(part)
     order = list(order)
@@ -114,8 +119,13 @@ def ordered_scan(df: DataFrame, part: Sequence[str], chunk: str, order: Sequence
         new_cols.append((F.col("_base") + F.col("_rn") - 1).alias(position))
     if total_rows:
         new_cols.append(F.col("_series_n").alias(total_rows))
-    keep = [c for c in df.columns]
-    return out.select(*keep, *new_cols)
+    if chunk_bounds:
+        new_cols += [F.col("_base").alias("chunk_base"), F.col("_n").alias("chunk_rows")]
+    result = out.select(*df.columns, *new_cols)
+    if not chunk_bounds:
+        return result
+    chunks = summary.select(*keys, F.col("_base").alias("chunk_base"), F.col("_n").alias("chunk_rows"))
+    return result, chunks
 
 
 def runs(df: DataFrame, part: Sequence[str], chunk: str, order: Sequence[str], *,

@@ -30,6 +30,7 @@ class GridParams:
     chunk_days: length of the step ranges that split a recording for ordered scans, so
         one long recording is spread over many tasks.
     chunk_nights: same for the event log, in nights.
+    chunk_steps_override: exact chunk length in steps, when set (used to test chunk edges).
     """
 
     step_seconds: int = 5
@@ -40,6 +41,7 @@ class GridParams:
     repeat_threshold: int = 2
     chunk_days: int = 32
     chunk_nights: int = 4096
+    chunk_steps_override: int = 0
 
     def __post_init__(self) -> None:
         if 86400 % self.step_seconds:
@@ -59,7 +61,7 @@ class GridParams:
 
     @property
     def chunk_steps(self) -> int:
-        return self.chunk_days * self.slots_per_day
+        return self.chunk_steps_override or self.chunk_days * self.slots_per_day
 
     def bands(self) -> list[tuple[int, int, int]]:
         """(score, lo, hi) per band: it covers distances lo < d <= hi."""

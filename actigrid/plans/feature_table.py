@@ -33,8 +33,10 @@ def labelled_samples(samples: DataFrame, events: DataFrame | None,
     samples: typed samples (repeats allowed); events: typed events or None.
     """
     imputed = prepare_events(events, params) if events is not None else None
-    labelled = label_samples(samples, imputed, params)
-    return with_proximity(labelled, params) if imputed is not None else without_proximity(labelled)
+    if imputed is None:
+        return without_proximity(label_samples(samples, None, params))
+    labelled, chunks = label_samples(samples, imputed, params, with_chunks=True)
+    return with_proximity(labelled, chunks, params)
 
 
 def whole_day_grid(samples: DataFrame, events: DataFrame | None,

@@ -17,17 +17,17 @@ from actigrid.functions.timeparse import wall_time
 from actigrid.operators import reports
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
-from actigrid.operators.features import finish_features, normalized_columns, scaled_columns
+from actigrid.operators.features import normalized_columns, scaled_columns
 from actigrid.operators.grid import day_label_columns
 from actigrid.operators.proximity import AFTER, BEFORE, band_marks
 from actigrid.operators.quality import event_rule_violations, event_time_mismatches, sample_rule_violations
 from actigrid.operators.samples import label_samples
 from actigrid.operators.slots import slot_stage
-from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS, GridParams
+from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS
 from actigrid.plans.feature_table import feature_table, labelled_samples, whole_day_grid as _whole_day_grid
 from actigrid.sources.tables import (EVENTS_TABLE, SAMPLES_TABLE, UNLABELLED_TABLE, filter_series,
-                                     read_raw_events, read_raw_samples, table_path, type_events,
-                                     type_samples, typed_events, typed_samples)
+                                     read_raw_events, read_raw_samples, table_path, type_samples,
+                                     typed_events, typed_samples)
 
 P = DEFAULT_PARAMS
 

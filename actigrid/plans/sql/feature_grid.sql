@@ -16,6 +16,9 @@ typed_events AS (
                AS event_start
     FROM sleep_events
 ),
+ev AS (
+    SELECT DISTINCT series_id, night, event, step, "timestamp" FROM sleep_events
+),
 ev_ordered AS (
     SELECT *, CASE WHEN event = 'onset' THEN 0 ELSE 1 END AS ev_r FROM typed_events
 ),

@@ -42,4 +42,15 @@ KEYS = {
     "nightly_sleep_summary": ["series_id", "night"],
     "sample_quarantine": ["series_id", "step", "reason"],
     "events_off_series": ["series_id", "night", "event"],
+    "clock_offset_changes": ["series_id", "step"],
+    "step_gaps": ["series_id", "last_step"],
+    "reading_dropouts": ["series_id", "start_step"],
+    "sleep_bouts": ["series_id", "start_step"],
+    "unscored_night_runs": ["series_id", "first_night"],
+    "series_summary": ["series_id"],
+    "nonwear_periods": ["series_id", "start_index"],
+    "movement_slot_profile": ["series_id", "daily_step"],
+    "day_slot_matrix": ["series_id", "daily_step"],
+    "event_time_consistency": ["series_id", "night", "event"],
+    "event_quarantine": ["series_id", "night", "event", "reason"],
 }

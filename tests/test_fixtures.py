@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from actigrid.operators.events import imputed_events
 from actigrid.operators.features import finish_features, with_accel_components
 from actigrid.operators.grid import pad_to_whole_days
-from actigrid.operators.proximity import with_proximity
+from actigrid.plans.feature_table import labelled_samples
 from actigrid.operators.samples import label_samples
 from actigrid.operators.slots import slot_stage
 from actigrid.params import GridParams
@@ -58,10 +58,16 @@ def test_unscored_nights_collapse_to_one_marker(spark):
                     (3, "wakeup"): (1, 55800), (4, "onset"): (0, 57240), (4, "wakeup"): (1, 63000)}
 
 
-def proximity(spark, event_steps):
+def proximity(spark, event_steps, params=GridParams()):
     rows = [("s1", 1, "onset" if i % 2 == 0 else "wakeup", s) for i, s in enumerate(event_steps)]
-    labelled = label_samples(samples_df(spark, list(range(2000))), imputed_events(events_df(spark, rows)))
-    return {r["step"]: r["target_sw"] for r in with_proximity(labelled).collect()}
+    labelled = labelled_samples(samples_df(spark, list(range(2000))), events_df(spark, rows), params)
+    return {r["step"]: r["target_sw"] for r in labelled.collect()}
+
+
+def test_scores_do_not_depend_on_chunk_edges(spark):
+    # chunks of 97 steps put many band edges in other chunks than their event
+    steps = [1000, 1005, 1100, 1500]
+    assert proximity(spark, steps, GridParams(chunk_steps_override=97)) == proximity(spark, steps)
 
 
 def test_isolated_event_scores(spark):
@@ -89,7 +95,7 @@ def test_padding_repeats_and_slot_statistics(spark):
     start = dt.datetime(2024, 1, 14, 6, 0, 0)
     anglez = [10.0, 20.0, 30.0, 5.0, 10.0, 25.0, None, 7.0, 10.0, 20.0]
     s = samples_df(spark, list(range(10)), anglez, start=start, step_seconds=21600)
-    grid = pad_to_whole_days(with_proximity(label_samples(s, None, params), params), params)
+    grid = pad_to_whole_days(labelled_samples(s, None, params), params)
     rows = {r["index"]: r for r in slot_stage(grid, None, params).collect()}
     assert sorted(rows) == list(range(12))
     expect = {  # index: (step, diff, mask, counter, numrepeat, daycounter, nancounter, daymean, daystd)
@@ -121,7 +127,7 @@ def test_scalar_features(spark, anglez, enmo, axay, az, sa, se):
 
 def test_feature_table_columns(spark):
     s = samples_df(spark, list(range(50)), [float(i % 7) for i in range(50)])
-    grid = pad_to_whole_days(with_proximity(label_samples(s, None)), GridParams())
+    grid = pad_to_whole_days(labelled_samples(s, None), GridParams())
     from actigrid.operators.grid import day_label_columns
     table = finish_features(slot_stage(grid.withColumns(day_label_columns())))
     assert len(table.columns) == 36 and table.count() == 17280

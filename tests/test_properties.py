@@ -25,13 +25,14 @@ def _same(a, b):
                 assert x == y
 
 
-def test_chunk_size_does_not_change_labels(spark, medium_dir):
+def test_chunk_size_does_not_change_labels(spark, data_root):
+    medium_dir = data_root + "/sf0.1"
     samples = q.samples_with_repeats(spark, medium_dir)
     events = q.events_typed(spark, medium_dir)
     cols = ["series_id", "step", "daily_step", "day_index", "dayofweek", "target", "target_sw",
             "diff_anglez", "mask", "pos", "n_rows"]
     coarse = labelled_samples(samples, events, GridParams()).select(*cols)
-    fine = labelled_samples(samples, events, GridParams(chunk_days=1, chunk_nights=1)).select(*cols)
+    fine = labelled_samples(samples, events, GridParams(chunk_steps_override=1000, chunk_nights=1)).select(*cols)
     _same(_rows(coarse, [0, 1]), _rows(fine, [0, 1]))
 
 
