@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from actigrid.plans import queries as q
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 def test_feature_table_has_no_python_udf(spark, small_dir):
