@@ -70,3 +70,13 @@ def test_contiguous_recording_pads_to_whole_days(spark, small_dir):
     gaps = q.step_gaps(spark, small_dir).select("series_id").distinct()
     counts = per_day.join(gaps, "series_id", "left_anti").select("count").distinct().collect()
     assert [r[0] for r in counts] == [17280]
+
+
+def test_runs_do_not_depend_on_chunk_edges(spark, medium_dir):
+    from actigrid.operators import reports
+    tiny = GridParams(chunk_steps_override=97)
+    labels = q.sleep_state_labels(spark, medium_dir)
+    samples = q.samples_typed(spark, medium_dir)
+    for build, key in ((lambda p: reports.sleep_bouts(labels, p), [0, 1]),
+                       (lambda p: reports.reading_dropouts(samples, p), [0, 1])):
+        _same(_rows(build(GridParams()), key), _rows(build(tiny), key))
