@@ -80,3 +80,11 @@ def test_runs_do_not_depend_on_chunk_edges(spark, medium_dir):
     for build, key in ((lambda p: reports.sleep_bouts(labels, p), [0, 1]),
                        (lambda p: reports.reading_dropouts(samples, p), [0, 1])):
         _same(_rows(build(GridParams()), key), _rows(build(tiny), key))
+
+
+def test_nonwear_runs_do_not_depend_on_chunk_edges(spark, data_root):
+    from actigrid.operators import reports
+    grid = q._slots(spark, data_root + "/sf0.1").checkpoint()
+    coarse = _rows(reports.nonwear_periods(grid, GridParams()), [0, 1])
+    assert coarse
+    _same(coarse, _rows(reports.nonwear_periods(grid, GridParams(chunk_steps_override=97)), [0, 1]))
