@@ -107,8 +107,8 @@ class PassageIndex:
             (item, pattern), start, most = self.pieces[number], start * BAND - PIECE, int(self.most[number])
             if found.get(item) == 0:
                 continue
-            begin = max(0, start - most)
-            region = text[begin:start + 2 * BAND + len(pattern) + 2 * most + 1]
+            begin = start - most
+            region = "\0" * -begin + text[max(0, begin):start + 2 * BAND + len(pattern) + 2 * most + 1]
             edits = 0 if pattern in region else edits_within(pattern, region, most)
             if edits is not None:
                 found[item] = min(edits, found.get(item, edits))
