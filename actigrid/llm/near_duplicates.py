@@ -28,7 +28,8 @@ THRESHOLD = 0.8
 BANDS, BAND_VALUES = 28, 5
 TOLERANCE = 1e-6  # a pair is dropped below this probability of reaching the threshold
 VALUES_AT_ONCE = 20
-BLOCK = 256  # rows of a bucket or cluster that are compared as one block
+# Rows that are compared as one block: of a bucket by MinHash values, of a cluster by whole texts.
+BUCKET_BLOCK, CLUSTER_BLOCK = 1024, 256
 PAIRS_AT_ONCE = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -230,13 +231,13 @@ def exact_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "links": (linked @ rows["copies"].to_numpy()).astype(np.int64)})
 
 
-def compared(rows: DataFrame, group: str, size: str) -> DataFrame:
+def compared(rows: DataFrame, group: str, size: str, block_rows: int) -> DataFrame:
     """Rows with `part` and `side`, sorted, so that tasks see every pair of a group once.
 
-    A group of more than BLOCK rows is cut into blocks; each row goes to the parts of its block with
+    A group of more than `block_rows` rows is cut into blocks; each row goes to the parts of its block with
     itself (side 0) and with every other block (sides 1 and 2).
     """
-    blocks = F.ceil(F.col(size) / BLOCK)
+    blocks = F.ceil(F.col(size) / block_rows)
     block = F.pmod(F.xxhash64("node"), blocks)
     places = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.xxhash64(F.col(group), F.least(block, other), F.greatest(block, other)).alias("part"),
@@ -288,12 +289,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     buckets = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
                .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n"))
     members = banded.join(buckets, "band").join(sets.select("node", "values"), "node")
-    likely = compared(members, "band", "n").mapInPandas(likely_links, "a long, b long")
+    likely = compared(members, "band", "n", BUCKET_BLOCK).mapInPandas(likely_links, "a long, b long")
     clusters = components(likely)
     clusters = clusters.unionAll(clusters.select("root", "root").distinct())
     clusters = clusters.join(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
     inside = clusters.join(sets.select("node", "copies"), "node").join(texts.withColumnRenamed("id", "node").dropDuplicates(["node"]), "node")
-    exact = cut_lineage(compared(inside.select("node", "root", "n", "copies", "text"), "root", "n")
+    exact = cut_lineage(compared(inside.select("node", "root", "n", "copies", "text"), "root", "n", CLUSTER_BLOCK)
                         .mapInPandas(exact_links, "a long, b long, links long"))
     links = exact.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = (sets.select("digest", "node", "copies").join(links, "node", "left").join(components(exact.select("a", "b")), "node", "left")

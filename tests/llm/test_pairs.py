@@ -55,7 +55,8 @@ def test_links_and_classes(spark):
 
 
 def test_group_of_many_near_copies_is_split_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK", 16)
     draw = random.Random(6)
     base, rows = words(draw, 120), []
     for i in range(150):
