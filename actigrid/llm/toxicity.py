@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from actigrid.llm.tables import DOCUMENT_COLUMNS, cut_lineage, id_remainder, read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-PREFIXES = (4, 5)  # a word's first letters count as terms of their own, for inflected forms
+PREFIXES = (5, 7)  # a word's first letters count as terms of their own, for inflected forms
+REPEATS = (2, 4)  # a term that occurs this often is a term of its own: repetition can be what tells
 SAMPLE_TEXTS = 8000  # labelled texts used as examples
 MAX_TERMS = 2000  # terms kept, those that tell the classes apart best
 # Likelihood-ratio statistic from which a term's link to a class is taken as real (p below 1e-7).
@@ -35,14 +36,18 @@ SEED = 3
 
 
 def term_counts(text: str | None) -> Counter:
-    """Words and word beginnings (marked by *), in lower case."""
+    """Words, word beginnings (marked by *) and repeated ones of both (by # and a number), in lower case."""
     words = Counter(WORD.findall((text or "").lower()))
     terms = Counter(words)
     for size in PREFIXES:
         for word, n in words.items():
             if len(word) > size:
                 terms[word[:size] + "*"] += n
-    return terms
+    return with_repeats(terms)
+
+
+def with_repeats(terms: Counter) -> Counter:
+    return terms + Counter({f"{term}#{least}": 1 for term, n in terms.items() for least in REPEATS if n >= least})
 
 
 def link(toxic_with: int, with_term: int, toxic: int, total: int) -> float:
@@ -141,8 +146,9 @@ def score_texts(spark: SparkSession, index: ExampleIndex):
     @F.pandas_udf("score double, evidence array<long>")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = shared.value
+        plain = {term.split("#")[0] for term in found.weight}
         terms_of = lru_cache(1 << 16)(lambda word: tuple(
-            t for t in (word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)) if t in found.weight))
+            t for t in (word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)) if t in plain))
         judged = lru_cache(1 << 12)(found.score)
         for batch in texts:
             rows = []
@@ -151,7 +157,7 @@ def score_texts(spark: SparkSession, index: ExampleIndex):
                 for word, n in Counter(WORD.findall((text or "").lower())).items():
                     for term in terms_of(word):
                         counts[term] += n
-                rows.append(judged(tuple(sorted(counts.items()))))
+                rows.append(judged(tuple(sorted((t, n) for t, n in with_repeats(counts).items() if t in found.weight))))
             yield pd.DataFrame(rows, columns=["score", "evidence"])
 
     return score
