@@ -39,9 +39,19 @@ def utc_offset_minutes(text: str | Column) -> Column:
 
 
 def seconds_since_epoch(ts: str | Column) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a timestamp_ntz, as a bigint."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, _col(ts))
+    """Seconds from 1970-01-01 00:00:00 to a timestamp_ntz, as a bigint.
+
+    Built from the date and the time of day, which no session time zone can shift.
+    """
+    t = _col(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def start_of_hour(ts: str | Column) -> Column:
+    """The full hour at or before a timestamp_ntz, whatever the session time zone."""
+    t = _col(ts)
+    return t - F.make_dt_interval(mins=F.minute(t), secs=F.second(t))
 
 
 def instant_seconds(text: str | Column) -> Column:

@@ -90,9 +90,11 @@ def with_slot_statistics(grid: DataFrame) -> DataFrame:
 
 
 def slot_stage(grid: DataFrame, days: tuple[int, ...] | list[int] | None = None,
-               params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+               params: GridParams = DEFAULT_PARAMS, plain_grid: DataFrame | None = None) -> DataFrame:
     """Run every slot computation; days restricts the cross-day steps to those days of month.
 
+    plain_grid: the same grid without labels; with it, the recordings' maxima are added.
+
     anglez_counter is taken over all days first; the day filter then keeps rows whose
     calendar day is in days and every later column is computed over the kept rows.
     """
@@ -102,7 +104,7 @@ def slot_stage(grid: DataFrame, days: tuple[int, ...] | list[int] | None = None,
     else:
         scoped = keep_days(with_slot_counter(partitioned), days)
         stats = with_slot_statistics(with_repeats(scoped, params))
-    return with_series_maxima(stats, keep_days(partitioned, days))
+    return stats if plain_grid is None else with_series_maxima(stats, keep_days(by_slot(plain_grid), days))
 
 
 def with_series_maxima(stats: DataFrame, scoped: DataFrame) -> DataFrame:

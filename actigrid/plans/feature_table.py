@@ -1,13 +1,14 @@
 """The per-sample sleep-detection feature table, end to end.
 
-Plan shape (one action, four shuffles of the samples):
+Plan shape:
 
 1. samples + imputed events, hash-partitioned by (series_id, step chunk): repeats
    dropped, events attached, clock, angle change, mask, state labels, positions;
 2. proximity marks joined on (series_id, position);
 3. pads generated in place, then the grid hash-partitioned by (series_id, daily_step)
    for every cross-day and per-slot computation;
-4. a per-slot summary windowed per recording for the normalisation maxima.
+4. a per-slot summary of the samples without labels, windowed per recording, for the
+   normalisation maxima.
 """
 
 from __future__ import annotations
@@ -60,5 +61,6 @@ def feature_table(samples: DataFrame, events: DataFrame | None,
         samples = filter_series(samples, list(series))
         events = filter_series(events, list(series)) if events is not None else None
     grid = whole_day_grid(samples, events, params)
-    slotted = slot_stage(grid, tuple(days) if days is not None else None, params)
+    plain = whole_day_grid(samples, None, params)  # the maxima need no labels
+    slotted = slot_stage(grid, tuple(days) if days is not None else None, params, plain)
     return finish_features(slotted, params)

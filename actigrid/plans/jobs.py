@@ -1,7 +1,7 @@
 """File-to-file jobs: read raw inputs, build a table, write it as Parquet.
 
-Outputs are partitioned by series_id and overwritten partition by partition, so a
-rerun after a stop replaces what an interrupted run wrote and never duplicates rows.
+Every run replaces the whole output, so a rerun after a stop never duplicates rows, and
+recordings or reasons that no longer occur disappear.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from actigrid.operators.quality import event_rule_violations, sample_rule_violations
 from actigrid.params import DEFAULT_PARAMS, GridParams
 from actigrid.plans.feature_table import feature_table
-from actigrid.sources.sinks import write_table
+from actigrid.sources.sinks import by_recording, replace_table
 from actigrid.sources.tables import read_raw_events, read_raw_samples, type_samples, typed_events
 
 
@@ -27,7 +27,7 @@ def run_feature_job(spark: SparkSession, samples_path: str, events_path: str | N
     samples = type_samples(read_raw_samples(spark, samples_path))
     events = typed_events(read_raw_events(spark, events_path, events_format)) if events_path else None
     table = feature_table(samples, events, params, days=days, series=series)
-    write_table(table, output_path, partition_by="series_id", mode="overwrite")
+    replace_table(by_recording(table), output_path, "series_id")
 
 
 def run_quarantine_job(spark: SparkSession, samples_path: str, events_path: str, output_path: str,
@@ -35,5 +35,5 @@ def run_quarantine_job(spark: SparkSession, samples_path: str, events_path: str,
     """Write the sample and event rows that break validation rules, with their reasons."""
     raw_samples = read_raw_samples(spark, samples_path)
     raw_events = read_raw_events(spark, events_path, events_format)
-    write_table(sample_rule_violations(raw_samples), f"{output_path}/samples", partition_by="reason")
-    write_table(event_rule_violations(raw_events, raw_samples), f"{output_path}/events", partition_by="reason")
+    replace_table(sample_rule_violations(raw_samples), f"{output_path}/samples", "reason")
+    replace_table(event_rule_violations(raw_events, raw_samples), f"{output_path}/events", "reason")

@@ -130,12 +130,14 @@ def event_proximity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- grid -----------------------------------------------------------------------------
 
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _whole_day_grid(samples_with_repeats(spark, data_dir), events_typed(spark, data_dir), P)
+def _grid(spark: SparkSession, data_dir: str, labels: bool = False) -> DataFrame:
+    """The whole-day grid; jobs that return no label leave the event log out of their plan."""
+    events = events_typed(spark, data_dir) if labels else None
+    return _whole_day_grid(samples_with_repeats(spark, data_dir), events, P)
 
 
 def whole_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _grid(spark, data_dir).select(
+    return _grid(spark, data_dir, labels=True).select(
         "series_id", "index", "day_index", "daily_step", "step", "event_start", "event_end",
         "anglez", "enmo", "dayofweek", "target", "target_sw", "diff_anglez", "mask")
 
@@ -164,8 +166,10 @@ def day_slot_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- slot stage -----------------------------------------------------------------------
 
-def _slots(spark: SparkSession, data_dir: str, days: Sequence[int] | None = None) -> DataFrame:
-    return slot_stage(_grid(spark, data_dir), tuple(days) if days is not None else None, P)
+def _slots(spark: SparkSession, data_dir: str, days: Sequence[int] | None = None, labels: bool = False,
+           maxima: bool = False) -> DataFrame:
+    return slot_stage(_grid(spark, data_dir, labels), tuple(days) if days is not None else None, P,
+                      _grid(spark, data_dir) if maxima else None)
 
 
 def slot_reading_counter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +210,7 @@ def accel_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_feature_scaling(spark: SparkSession, data_dir: str,
                            days: Sequence[int] | None = None) -> DataFrame:
     cols = scaled_columns(P)
-    return _slots(spark, data_dir, days).select(
+    return _slots(spark, data_dir, days, labels=True).select(
         "series_id", "index", *[cols[c].alias(c) for c in (
             "daily_step", "anglez", "enmo", "dayofweek", "target", "target_sw", "anglez_daymean",
             "anglez_daystd", "anglez_nancounter", "anglez_nanexist")])
@@ -215,7 +219,7 @@ def scalar_feature_scaling(spark: SparkSession, data_dir: str,
 def max_normalized_columns(spark: SparkSession, data_dir: str,
                            days: Sequence[int] | None = None) -> DataFrame:
     cols = normalized_columns()
-    return _slots(spark, data_dir, days).select(
+    return _slots(spark, data_dir, days, maxima=True).select(
         "series_id", "index", cols["anglez_daycounter"].alias("anglez_daycounter"),
         cols["step_count"].alias("step_count"))
 
@@ -256,8 +260,19 @@ def inference_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """First n feature rows in recording and grid order."""
-    return sleep_feature_table(spark, data_dir).orderBy("series_id", "index").limit(n)
+    """First n feature rows in recording and grid order.
+
+    Every recording has a row at least, so only the first n recordings are built.
+    """
+    first = first_recordings(spark, data_dir, n)
+    table = feature_table(samples_with_repeats(spark, data_dir), events_typed(spark, data_dir), P, series=first)
+    return table.orderBy("series_id", "index").limit(n)
+
+
+def first_recordings(spark: SparkSession, data_dir: str, n: int) -> list[str]:
+    """The n smallest ids of recordings with a usable sample."""
+    ids = samples_with_repeats(spark, data_dir).select("series_id").distinct().orderBy("series_id").limit(n)
+    return [row.series_id for row in ids.collect()]
 
 
 # ---- validation -----------------------------------------------------------------------
@@ -327,7 +342,7 @@ def daily_wear_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.label_balance(_grid(spark, data_dir))
+    return reports.label_balance(_grid(spark, data_dir, labels=True))
 
 
 def cohort_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     if fmt == "csv":
         return (spark.read.schema(EVENTS_SCHEMA)
                 .option("header", "true")
+                .option("enforceSchema", "false")  # columns in another order are an error, not a swap
                 .option("mode", "FAILFAST")
                 .option("nullValue", "")
                 .option("emptyValue", None)
@@ -58,6 +59,19 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     raise ValueError(f"unsupported event log format: {fmt}")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at `path`, on whatever file system it is."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def read_by_series(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table partitioned by series_id; ids stay text even where all are digits."""
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name == "series_id" else f for f in found]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def type_samples(raw: DataFrame) -> DataFrame:
     """Typed samples, one row per delivered row (repeats are still present).
 

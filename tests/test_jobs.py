@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 from actigrid.operators.features import FEATURE_NAMES
 from actigrid.plans import queries as q
 from actigrid.plans.jobs import run_feature_job
-from actigrid.sources.sinks import write_csv
-from actigrid.sources.tables import read_events, table_path
+from actigrid.sources.sinks import write_csv, write_table
+from actigrid.sources.tables import read_by_series, read_events, table_path
 from tests.compare import compare, spark_rows
 
 
@@ -31,3 +32,19 @@ def test_feature_job_writes_partitions_and_reruns_cleanly(spark, small_dir):
     written = spark.read.parquet(out).select(*FEATURE_NAMES)
     assert not compare(spark_rows(written), spark_rows(q.sleep_feature_table(spark, small_dir)),
                        ["series_id", "index"])
+
+
+def test_rerun_with_fewer_recordings_drops_the_others(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="actigrid-job-") + "/features"
+    samples = table_path(small_dir, "accel_samples")
+    run_feature_job(spark, samples, None, out)
+    kept = sorted(name.removeprefix("series_id=") for name in os.listdir(out) if name.startswith("series_id="))[0]
+    assert all(len(glob.glob(f"{folder}/*.parquet")) <= 3 for folder in glob.glob(f"{out}/series_id=*"))
+    run_feature_job(spark, samples, None, out, series=[kept])
+    assert [r.series_id for r in read_by_series(spark, out).select("series_id").distinct().collect()] == [kept]
+
+
+def test_ids_of_digits_stay_text(spark):
+    out = tempfile.mkdtemp(prefix="actigrid-ids-") + "/table"
+    write_table(spark.createDataFrame([("012345678901", 1)], "series_id string, step bigint"), out)
+    assert read_by_series(spark, out).first().series_id == "012345678901"
