@@ -21,42 +21,12 @@ from actigrid.params import DEFAULT_PARAMS, GridParams
 
 BEFORE = "before"
 AFTER = "after"
+MARK_COLUMNS = ["series_id", "_chunk", "pos", "side", "band", "band_score"]
 
 
 def _bands_column(params: GridParams):
-    return F.array(*[F.struct(F.lit(score).alias("score"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-                     for score, lo, hi in params.bands()])
-
-
-def band_marks(labelled: DataFrame, sides: tuple[str, ...] = (BEFORE, AFTER),
-               params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """(series_id, pos, side, band_score): one row per distinct mark.
-
-    labelled: label_samples output (anchors are rows with ev_sw not null).  Both sides
-    come from one pass over the anchors.
-    """
-    anchors = (labelled.where(F.col("ev_sw").isNotNull())
-               .select("series_id", F.col("pos").alias("_anchor"), "n_rows"))
-    side_list = F.array(*[F.lit(s) for s in sides])
-    banded = anchors.select("series_id", "_anchor", "n_rows",
-                            F.explode(_bands_column(params)).alias("b"),
-                            ).select("*", F.explode(side_list).alias("side"))
-    edge_ok = (F.when(F.col("side") == BEFORE, F.col("_anchor") - F.col("b.hi") >= 0)
-               .otherwise(F.col("_anchor") + F.col("b.hi") <= F.col("n_rows") - 1))
-    sign = F.when(F.col("side") == BEFORE, F.lit(-1)).otherwise(F.lit(1))
-    marks = (banded.where(edge_ok)
-             .select("series_id", "_anchor", "side", sign.alias("_sign"),
-                     F.col("b.score").cast("int").alias("band_score"),
-                     F.explode(F.sequence(F.col("b.lo") + 1, F.col("b.hi"))).alias("_d"))
-             .select("series_id", (F.col("_anchor") + F.col("_sign") * F.col("_d")).alias("pos"),
-                     "side", "band_score"))
-    return marks.dropDuplicates(["series_id", "pos", "side", "band_score"])
-
-
-def band_totals(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """(series_id, pos, band_total): sum of the distinct band marks of both sides."""
-    return (band_marks(labelled, (BEFORE, AFTER), params)
-            .groupBy("series_id", "pos").agg(F.sum("band_score").alias("band_total")))
+    return F.array(*[F.struct(F.lit(band).alias("band"), F.lit(score).alias("score"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                     for band, (score, lo, hi) in enumerate(params.bands())])
 
 
 def _locate_chunks(marks: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -68,30 +38,30 @@ def _locate_chunks(marks: DataFrame, chunks: DataFrame) -> DataFrame:
     holds the recording's chunk starts and those marks only.
     """
     starts = chunks.select("series_id", F.col("chunk_base").alias("pos"), "_chunk",
-                           F.lit(0).alias("_is_mark"), F.lit(None).cast("int").alias("band_score"),
-                           F.lit(None).cast("string").alias("side"))
+                           F.lit(0).alias("_is_mark"), F.lit(None).cast("int").alias("band"),
+                           F.lit(None).cast("int").alias("band_score"), F.lit(None).cast("string").alias("side"))
     probes = marks.select("series_id", "pos", F.lit(None).cast("bigint").alias("_chunk"),
-                          F.lit(1).alias("_is_mark"), "band_score", "side")
+                          F.lit(1).alias("_is_mark"), "band", "band_score", "side")
     w = (Window.partitionBy("series_id").orderBy("pos", "_is_mark")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (starts.unionByName(probes)
             .withColumn("_chunk", F.last("_chunk", ignorenulls=True).over(w))
             .where(F.col("_is_mark") == 1)
-            .select("series_id", "_chunk", "pos", "side", "band_score"))
+            .select(*MARK_COLUMNS))
 
 
-def with_proximity(labelled: DataFrame, chunks: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """Add target_sw = event score on anchors + band totals; 0 becomes null.
+def band_marks(labelled: DataFrame, chunks: DataFrame, sides: tuple[str, ...] = (BEFORE, AFTER),
+               params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """One row per distinct mark (position, side, band), hash-partitioned by (series_id, _chunk).
 
-    labelled: label_samples(..., with_chunks=True) rows, hash-partitioned by
-    (series_id, _chunk); chunks: its per-chunk table.  Each mark takes its anchor's chunk
-    (or, past the chunk's edge, the chunk found by _locate_chunks) and the marks are
-    unioned into the samples' partitioning, so the samples are not shuffled again.
+    labelled: label_samples(..., with_chunks=True) rows; anchors are those with ev_sw.
+    chunks: its per-chunk table.  Each mark takes its anchor's chunk or, past the chunk's
+    edge, the chunk found by _locate_chunks.
     """
     anchors = (labelled.where(F.col("ev_sw").isNotNull())
                .select("series_id", "_chunk", F.col("pos").alias("_anchor"), "n_rows",
                        "chunk_base", "chunk_rows"))
-    side_list = F.array(*[F.lit(x) for x in (BEFORE, AFTER)])
+    side_list = F.array(*[F.lit(x) for x in sides])
     banded = (anchors.select("*", F.explode(_bands_column(params)).alias("b"))
               .select("*", F.explode(side_list).alias("side")))
     edge_ok = (F.when(F.col("side") == BEFORE, F.col("_anchor") - F.col("b.hi") >= 0)
@@ -99,30 +69,43 @@ def with_proximity(labelled: DataFrame, chunks: DataFrame, params: GridParams =
     sign = F.when(F.col("side") == BEFORE, F.lit(-1)).otherwise(F.lit(1))
     marks = (banded.where(edge_ok)
              .select("series_id", "_chunk", "chunk_base", "chunk_rows", "_anchor", "side",
-                     sign.alias("_sign"), F.col("b.score").cast("int").alias("band_score"),
+                     sign.alias("_sign"), "b.band", F.col("b.score").cast("int").alias("band_score"),
                      F.explode(F.sequence(F.col("b.lo") + 1, F.col("b.hi"))).alias("_d"))
              .withColumn("pos", F.col("_anchor") + F.col("_sign") * F.col("_d")))
     inside = (F.col("pos") >= F.col("chunk_base")) & (F.col("pos") < F.col("chunk_base") + F.col("chunk_rows"))
-    local = marks.where(inside).select("series_id", "_chunk", "pos", "side", "band_score")
+    local = marks.where(inside).select(*MARK_COLUMNS)
     crossing = _locate_chunks(marks.where(~inside), chunks)
-    totals = (local.unionByName(crossing)
-              .repartition("series_id", "_chunk")
-              .dropDuplicates(["series_id", "_chunk", "pos", "side", "band_score"])
-              .groupBy("series_id", "_chunk", "pos").agg(F.sum("band_score").cast("bigint").alias("_band")))
-    rows = labelled.withColumn("_band", F.lit(None).cast("bigint"))
-    extra = totals
-    for c in rows.columns:
-        if c not in extra.columns:
-            extra = extra.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
-    both = rows.withColumn("_is_mark", F.lit(False)).unionByName(
-        extra.withColumn("_is_mark", F.lit(True)).select(*rows.columns, "_is_mark"))
+    return local.unionByName(crossing).repartition("series_id", "_chunk").dropDuplicates(MARK_COLUMNS)
+
+
+def _attach(labelled: DataFrame, marks: DataFrame, column: str) -> DataFrame:
+    """Add `column` of marks (one row per marked position) to the samples, without shuffling them.
+
+    The marks are unioned into the samples' partitioning by (series_id, _chunk).
+    """
+    rows = labelled.withColumn(column, F.lit(None).cast(marks.schema[column].dataType))
+    extra = marks.select(*[F.col(c) if c in marks.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                           for c in rows.columns])
+    both = rows.withColumn("_is_mark", F.lit(False)).unionByName(extra.withColumn("_is_mark", F.lit(True)))
     w = Window.partitionBy("series_id", "_chunk", "pos")
-    scored = (both.withColumn("_band_sum", F.sum("_band").over(w))
-              .where(~F.col("_is_mark")))
-    total = (F.coalesce(F.col("ev_sw").cast("bigint"), F.lit(0))
-             + F.coalesce(F.col("_band_sum"), F.lit(0).cast("bigint")))
-    return (scored.withColumn("target_sw", F.nullif(total, F.lit(0).cast("bigint")))
-            .drop("_band", "_band_sum", "_is_mark"))
+    return both.withColumn(column, F.first(column, ignorenulls=True).over(w)).where(~F.col("_is_mark")).drop("_is_mark")
+
+
+def with_proximity(labelled: DataFrame, chunks: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """Add target_sw = event score on anchors + the scores of all bands of both sides; 0 becomes null."""
+    totals = (band_marks(labelled, chunks, params=params).groupBy("series_id", "_chunk", "pos")
+              .agg(F.sum("band_score").cast("bigint").alias("_band")))
+    zero = F.lit(0).cast("bigint")
+    total = F.coalesce(F.col("ev_sw").cast("bigint"), zero) + F.coalesce(F.col("_band"), zero)
+    return _attach(labelled, totals, "_band").withColumn("target_sw", F.nullif(total, zero)).drop("_band")
+
+
+def marked_samples(labelled: DataFrame, chunks: DataFrame, side: str, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """(series_id, step, band_score): one row per sample and band that marks it on one side of an event."""
+    scores = (band_marks(labelled, chunks, (side,), params).groupBy("series_id", "_chunk", "pos")
+              .agg(F.collect_list("band_score").alias("_scores")))
+    return (_attach(labelled, scores, "_scores")
+            .select("series_id", "step", F.explode("_scores").alias("band_score")))
 
 
 def without_proximity(labelled: DataFrame) -> DataFrame:

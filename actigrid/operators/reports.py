@@ -146,25 +146,53 @@ def daily_sleep_minutes(labelled: DataFrame, params: GridParams = DEFAULT_PARAMS
 def series_summary(raw_samples: DataFrame, clocked: DataFrame) -> DataFrame:
     """Per recording: size, span, missing and repeated data, days.
 
-    raw_samples: rows as stored; clocked: distinct typed samples with day_index.
+    raw_samples: rows as stored; clocked: distinct typed samples with day_index.  A sample
+    whose time doesn't parse counts like any other, but has no time and no day.
     """
-    raw_rows = raw_samples.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows"))
+    steps = raw_samples.groupBy("series_id", "step").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(wall_time("timestamp")).alias("_time"),
+        F.first("anglez").alias("anglez"), F.first("enmo").alias("enmo"))
     a = F.col("anglez")
-    per_series = (clocked.groupBy("series_id")
-                  .agg(F.count(F.lit(1)).alias("samples"),
+    per_series = (steps.groupBy("series_id")
+                  .agg(F.sum("_rows").alias("rows"), F.count("step").alias("samples"),
                        F.min("step").alias("first_step"), F.max("step").alias("last_step"),
-                       F.min_by("event_start", "step").alias("first_time"),
-                       F.max_by("event_start", "step").alias("last_time"),
+                       F.min_by("_time", "step").alias("first_time"),
+                       F.max_by("_time", "step").alias("last_time"),
                        F.count(F.when(a.isNull(), 1)).alias("null_anglez"),
                        F.count(F.when(F.isnan(a), 1)).alias("nan_anglez"),
-                       F.count(F.when(F.col("enmo").isNull(), 1)).alias("null_enmo"),
-                       F.count_distinct("day_index").alias("days")))
-    return (raw_rows.join(per_series, on="series_id", how="inner")
+                       F.count(F.when(F.col("enmo").isNull(), 1)).alias("null_enmo")))
+    days = clocked.groupBy("series_id").agg(F.count_distinct("day_index").alias("days"))
+    return (per_series.join(days, on="series_id", how="left")
             .select("series_id", "rows", "samples",
                     (F.col("rows") - F.col("samples")).alias("repeated_rows"),
                     "first_step", "last_step", "first_time", "last_time",
                     (F.col("last_step") - F.col("first_step") + 1 - F.col("samples")).alias("gap_steps"),
-                    "null_anglez", "nan_anglez", "null_enmo", "days"))
+                    "null_anglez", "nan_anglez", "null_enmo",
+                    F.coalesce("days", F.lit(0).cast("bigint")).alias("days")))
+
+
+def nonwear_recall(grid: DataFrame, logged: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per recording: logged unworn stretches, those found, and their samples.
+
+    grid: slot_stage rows; logged: (series_id, first_step, last_step), both steps included.
+    An unworn period is a run of repeated readings, so a sample lies in one exactly when its
+    own reading repeats.  A stretch is found when at least half of its samples do.
+    """
+    stretches = logged.dropDuplicates(["series_id", "first_step", "last_step"])
+    day = params.slots_per_day
+    spans = (stretches.where("first_step <= last_step")
+             .withColumn("_day", F.explode(F.sequence(F.floor(F.col("first_step") / day), F.floor(F.col("last_step") / day)))))
+    samples = grid.where(~F.col("is_pad")).select("series_id", F.floor(F.col("step") / day).alias("_day"), "step",
+                                                  (F.col("anglez_numrepeat") > 0).cast("bigint").alias("_repeats"))
+    inside = (samples.join(spans, ["series_id", "_day"]).where(F.col("step").between(F.col("first_step"), F.col("last_step")))
+              .groupBy("series_id", "first_step", "last_step")
+              .agg(F.count(F.lit(1)).alias("_samples"), F.sum("_repeats").alias("_caught")))
+    return (stretches.join(inside, ["series_id", "first_step", "last_step"], "left").groupBy("series_id")
+            .agg(F.count(F.lit(1)).alias("stretches"),
+                 F.count(F.when(2 * F.col("_caught") >= F.col("_samples"), 1)).alias("found"),
+                 F.coalesce(F.sum("_samples"), F.lit(0)).cast("bigint").alias("samples"),
+                 F.coalesce(F.sum("_caught"), F.lit(0)).cast("bigint").alias("caught"))
+            .select("series_id", "stretches", "found", ratio("found", "stretches").alias("recall"), "samples", "caught"))
 
 
 def daily_wear_coverage(grid: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
@@ -227,21 +255,27 @@ def slot_summary(stats: DataFrame) -> DataFrame:
                  F.first("anglez_daystd").alias("anglez_daystd")))
 
 
+def with_equal_readings(clocked: DataFrame) -> DataFrame:
+    """Add `repeats`: other samples of the slot with exactly this finite reading; -1 without one.
+
+    Counts samples only, so no pad row of the whole-day grid takes part.
+    """
+    slot = ["series_id", "daily_step"]
+    a = F.col("anglez")
+    finite = a.isNotNull() & ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
+    same = Window.partitionBy(*slot, F.when(finite, a))
+    return clocked.repartition(*slot).withColumn("repeats", F.when(finite, F.count(F.lit(1)).over(same) - 1).otherwise(F.lit(-1)))
+
+
 def movement_slot_profile(clocked: DataFrame) -> DataFrame:
     """Per (recording, slot) over samples only: valid count, mean and spread of angle change.
 
     A sample is valid when no other sample of its slot has exactly its finite reading.
     """
     slot = ["series_id", "daily_step"]
-    a = F.col("anglez")
-    finite = a.isNotNull() & ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
-    parted = clocked.repartition(*slot)
-    w_value = Window.partitionBy(*slot, F.when(finite, a))
     w_slot = Window.partitionBy(*slot)
-    r = F.when(finite, F.count(F.lit(1)).over(w_value) - 1).otherwise(F.lit(-1))
-    rows = parted.withColumn("_r", r).withColumns({
-        "valid": F.when(F.col("_r") == 0, F.lit(1)).otherwise(F.lit(0)),
-    }).withColumn("anglez_valid", F.col("diff_anglez") * F.col("valid"))
+    rows = (with_equal_readings(clocked).withColumn("valid", F.when(F.col("repeats") == 0, F.lit(1)).otherwise(F.lit(0)))
+            .withColumn("anglez_valid", F.col("diff_anglez") * F.col("valid")))
     rows = rows.withColumns({"_sum": F.sum("anglez_valid").over(w_slot),
                              "_n": F.sum("valid").over(w_slot)})
     rows = rows.withColumn("_mean", ratio("_sum", "_n"))

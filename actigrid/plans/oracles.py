@@ -2,7 +2,7 @@
 
 `feature_grid.sql` holds the shared steps as the body of a WITH clause; every other
 file in the folder is the final SELECT of one job, named after the job.  The SQL reads
-the raw tables as views named accel_samples, sleep_events and test_samples.  The tests
+the raw tables as views under their names.  The tests
 run it with DuckDB on small tables and compare with the Spark jobs.
 """
 
@@ -13,17 +13,19 @@ from importlib import resources
 SQL_PACKAGE = "actigrid.plans.sql"
 SHARED = "feature_grid"
 
-# The unlabelled table goes through the same steps with an empty event log.
-UNLABELLED_SOURCES = {
-    "FROM accel_samples": "FROM test_samples",
-    "FROM sleep_events": "FROM (SELECT * FROM sleep_events WHERE false) AS no_events",
-}
+SAMPLE_TABLES = ("accel_samples", "test_samples", "trial_samples")
 
 
 def _read(name: str) -> str:
     return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text()
 
 
+def _unlabelled(table: str) -> str:
+    """The shared steps over another table of samples, with an empty event log."""
+    return (_read(SHARED).replace("FROM accel_samples", f"FROM {table}")
+            .replace("FROM sleep_events", "FROM (SELECT * FROM sleep_events WHERE false) AS no_events"))
+
+
 # The study window: the recording with the most distinct samples on days of month 14-16,
 # and only those days, applied after the reading counter and before the cross-day steps.
 STUDY_SCOPE = (
@@ -43,9 +45,12 @@ def load_sql(name: str) -> str:
     """Complete DuckDB statement for a job."""
     shared = _read(SHARED)
     if name == "inference_feature_table":
-        for old, new in UNLABELLED_SOURCES.items():
-            shared = shared.replace(old, new)
-        final = _read("sleep_feature_table")
+        shared, final = _unlabelled("test_samples"), _read("sleep_feature_table")
+    elif name == "nonwear_recall":
+        shared, final = _unlabelled("trial_samples"), _read(name)
+    elif name == "rest_activity_rhythm":
+        return "\nUNION ALL\n".join(f"SELECT '{table}' AS source, * FROM (WITH {_unlabelled(table)}\n{_read(name)})"
+                                    for table in SAMPLE_TABLES)
     elif name == "reference_window_features":
         assert STUDY_SCOPE[0] in shared
         shared = shared.replace(*STUDY_SCOPE)

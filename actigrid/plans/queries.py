@@ -1,8 +1,8 @@
 """Named jobs over a data folder holding the recordings and the event log.
 
 Every function takes (spark, data_dir) and returns a lazy DataFrame; data_dir holds
-`accel_samples.parquet`, `sleep_events.parquet` and `test_samples.parquet`.  Each
-job reads the whole tables and lets Catalyst prune columns and push filters.
+`accel_samples.parquet`, `sleep_events.parquet`, `test_samples.parquet` and, from a trial with
+logged unworn stretches, `trial_samples.parquet` and `trial_nonwear.parquet`.  Each job reads the whole tables and lets Catalyst prune columns and push filters.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
 from actigrid.functions.timeparse import wall_time
-from actigrid.operators import reports
+from actigrid.operators import reports, rhythm
+from actigrid.operators.drift import compare_features
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
 from actigrid.operators.features import normalized_columns, scaled_columns
 from actigrid.operators.grid import day_label_columns
-from actigrid.operators.proximity import AFTER, BEFORE, band_marks
+from actigrid.operators.proximity import AFTER, BEFORE, marked_samples
 from actigrid.operators.quality import event_rule_violations, event_time_mismatches, sample_rule_violations
 from actigrid.operators.samples import label_samples
 from actigrid.operators.slots import slot_stage
 from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS
 from actigrid.plans.feature_table import feature_table, labelled_samples, whole_day_grid as _whole_day_grid
-from actigrid.sources.tables import (EVENTS_TABLE, SAMPLES_TABLE, UNLABELLED_TABLE, filter_series,
+from actigrid.sources.tables import (EVENTS_TABLE, NONWEAR_SCHEMA, NONWEAR_TABLE, SAMPLES_TABLE, TRIAL_TABLE,
+                                     UNLABELLED_TABLE, filter_series,
                                      read_raw_events, read_raw_samples, table_path, type_samples,
                                      typed_events, typed_samples)
 
@@ -83,8 +85,8 @@ def _labelled(spark: SparkSession, data_dir: str, with_events: bool = True) -> D
     return labelled_samples(samples_with_repeats(spark, data_dir), events, P)
 
 
-def _clocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_samples(samples_with_repeats(spark, data_dir), None, P)
+def _clocked(spark: SparkSession, data_dir: str, table: str = SAMPLES_TABLE) -> DataFrame:
+    return label_samples(samples_with_repeats(spark, data_dir, table), None, P)
 
 
 def sample_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +112,8 @@ def sleep_state_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bands(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     imputed = imputed_events(spark, data_dir)
-    labelled = label_samples(samples_with_repeats(spark, data_dir), imputed, P)
-    marks = band_marks(labelled, (side,), P)
-    return (marks.join(labelled.select("series_id", "pos", "step"), on=["series_id", "pos"])
-            .select("series_id", "step", "band_score"))
+    labelled, chunks = label_samples(samples_with_repeats(spark, data_dir), imputed, P, with_chunks=True)
+    return marked_samples(labelled, chunks, side, P)
 
 
 def proximity_bands_before(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,6 +337,30 @@ def nonwear_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nonwear_periods(_slots(spark, data_dir), P)
 
 
+def nonwear_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a wear trial's logged unworn stretches show up as repeated readings."""
+    grid = _whole_day_grid(samples_with_repeats(spark, data_dir, TRIAL_TABLE), None, P)
+    logged = spark.read.schema(NONWEAR_SCHEMA).parquet(table_path(data_dir, NONWEAR_TABLE))
+    return reports.nonwear_recall(slot_stage(grid, None, P), logged, P)
+
+
+def rest_activity_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steadiness, fragmentation and least and most active hours of every recording of all three sample tables."""
+    tables = [rhythm.rest_activity_rhythm(_clocked(spark, data_dir, table), P)
+              .select(F.lit(table).alias("source"), "*") for table in (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE)]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def sleep_period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's main sleep period, found from arm movement alone."""
+    return rhythm.sleep_period_windows(_clocked(spark, data_dir), P)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature is spread differently over labelled and unlabelled recordings."""
+    return compare_features(sleep_feature_table(spark, data_dir), inference_feature_table(spark, data_dir))
+
+
 def daily_wear_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_wear_coverage(_slots(spark, data_dir), P)
 

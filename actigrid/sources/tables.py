@@ -29,9 +29,18 @@ EVENTS_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# Stretches logged as unworn, both steps included.
+NONWEAR_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("first_step", T.LongType()),
+    T.StructField("last_step", T.LongType()),
+])
+
 SAMPLES_TABLE = "accel_samples"
 EVENTS_TABLE = "sleep_events"
 UNLABELLED_TABLE = "test_samples"
+TRIAL_TABLE = "trial_samples"
+NONWEAR_TABLE = "trial_nonwear"
 
 
 def table_path(base_dir: str, name: str) -> str:

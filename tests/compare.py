@@ -11,7 +11,7 @@ import math
 
 import duckdb
 
-TABLES = ("accel_samples", "sleep_events", "test_samples")
+TABLES = ("accel_samples", "sleep_events", "test_samples", "trial_samples", "trial_nonwear")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -48,6 +48,9 @@ KEYS = {
     "sleep_bouts": ["series_id", "start_step"],
     "unscored_night_runs": ["series_id", "first_night"],
     "series_summary": ["series_id"],
+    "nonwear_recall": ["series_id"],
+    "rest_activity_rhythm": ["source", "series_id"],
+    "sleep_period_windows": ["series_id", "night"],
     "nonwear_periods": ["series_id", "start_index"],
     "movement_slot_profile": ["series_id", "daily_step"],
     "day_slot_matrix": ["series_id", "daily_step"],
