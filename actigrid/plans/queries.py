@@ -411,3 +411,9 @@ def event_onset_wakeup_detection(spark: SparkSession, data_dir: str) -> DataFram
     """Candidate onsets and wakeups with scores on unlabelled recordings."""
     from actigrid.plans.models import detect_events
     return detect_events(sleep_feature_table(spark, data_dir), inference_feature_table(spark, data_dir), P)
+
+
+def event_detection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected onsets and wakeups of scored recordings, each with the scored event it matches."""
+    from actigrid.plans.backtest import backtest
+    return backtest(_clocked(spark, data_dir), events_typed(spark, data_dir), params=P)
