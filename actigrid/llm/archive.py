@@ -50,10 +50,8 @@ def write_archive(records: DataFrame, folder: str, least_shared_bytes: int = LEA
         line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")), F.lit("\r\n"))
     (described.join(first, "digest").select(header.alias("header"), "digest")
      .write.option("compression", "zstd").parquet(f"{folder}/headers"))
-    # The digest already tells which row keeps its payload; only kept payloads are shuffled.
-    keyed = rows.withColumn("digest", F.sha2("payload", 256))
-    (keyed.join(first.withColumnRenamed("first_id", "record_id"), ["digest", "record_id"], "left_semi")
-     .select("digest", "payload").dropDuplicates(["digest"])
+    # Rows of equal digest hold equal bytes, so any of them will do; each task drops its own repeats before the one shuffle.
+    (rows.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
      .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
 
