@@ -34,12 +34,16 @@ def step_chunk(params: GridParams) -> Column:
 
 
 def attach_events(samples: DataFrame, events: DataFrame | None,
-                  params: GridParams = DEFAULT_PARAMS) -> DataFrame:
+                  params: GridParams = DEFAULT_PARAMS, whole_rows: bool = False) -> DataFrame:
     """Distinct samples with the event that lands on each (columns ev_end, ev_target, ev_sw).
 
     samples: typed samples, repeats allowed.  events: imputed events (step2, target,
     target_sw, event_end, night, event) or None for an unlabelled recording.
     Output is hash-partitioned by (series_id, _chunk).
+
+    whole_rows: order the repeats of a step by all their columns. Every branch of a plan then
+    keeps the same one and needs the same columns, so that all of them share one scan and one
+    shuffle. Jobs that return few columns are better off reading only those.
     """
     s = samples.select("series_id", "step", "event_start", "anglez", "enmo",
                        F.lit(1).alias("_kind"),
@@ -61,8 +65,10 @@ def attach_events(samples: DataFrame, events: DataFrame | None,
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    u = u.withColumn("_chunk", step_chunk(params)).repartition("series_id", "_chunk")
-    w = Window.partitionBy("series_id", "_chunk", "step").orderBy(F.col("_kind").desc())
+    # Later joins on the chunk imply this filter in some branches; stated here, it is the same in all.
+    u = u.withColumn("_chunk", step_chunk(params)).where(F.col("_chunk").isNotNull()).repartition("series_id", "_chunk")
+    rest = ["event_start", "anglez", "enmo", "_ev_rank", "_ev"] if whole_rows else []
+    w = Window.partitionBy("series_id", "_chunk", "step").orderBy(F.col("_kind").desc(), *rest)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = u.withColumns({
         "_dup": F.row_number().over(w),
@@ -97,7 +103,7 @@ def clock_columns(first_time: Column, params: GridParams = DEFAULT_PARAMS) -> di
 
 
 def label_samples(samples: DataFrame, events: DataFrame | None,
-                  params: GridParams = DEFAULT_PARAMS, with_chunks: bool = False):
+                  params: GridParams = DEFAULT_PARAMS, with_chunks: bool = False, whole_rows: bool = False):
     """One row per distinct sample with clock, attached event, state, change and mask.
 
     Columns: series_id, _chunk, step, event_start, anglez, enmo, daily_step, day_index,
@@ -105,8 +111,9 @@ def label_samples(samples: DataFrame, events: DataFrame | None,
     pos is the 0-based position in the recording's step order and n_rows its length.
     With with_chunks, returns (rows, chunks): rows also carry chunk_base and chunk_rows,
     and chunks is the per-chunk table (series_id, _chunk, chunk_base, chunk_rows).
+    whole_rows: see attach_events.
     """
-    attached = attach_events(samples, events, params)
+    attached = attach_events(samples, events, params, whole_rows)
     scanned, chunks = ordered_scan(attached, ["series_id"], "_chunk", ["step"],
                                    lag_cols=["anglez"], ffill_cols=["ev_target"],
                                    first_cols=["event_start"], position="pos", total_rows="n_rows",

@@ -104,7 +104,7 @@ def slot_stage(grid: DataFrame, days: tuple[int, ...] | list[int] | None = None,
     else:
         scoped = keep_days(with_slot_counter(partitioned), days)
         stats = with_slot_statistics(with_repeats(scoped, params))
-    return stats if plain_grid is None else with_series_maxima(stats, keep_days(by_slot(plain_grid), days))
+    return stats if plain_grid is None else with_series_maxima(stats, keep_days(plain_grid, days))
 
 
 def with_series_maxima(stats: DataFrame, scoped: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def with_series_maxima(stats: DataFrame, scoped: DataFrame) -> DataFrame:
 
     The coverage maximum is the largest per-slot reading count, so it comes from a
     per-slot summary of the grid before the slot windows, not from a window over the
-    whole recording.
+    whole recording. Days are summed up before the shuffle.
     """
     per_slot = scoped.groupBy(*SLOT).agg(
         F.sum("mask").cast("bigint").alias("_slot_cover"),

@@ -7,8 +7,11 @@ Plan shape:
 2. proximity marks joined on (series_id, position);
 3. pads generated in place, then the grid hash-partitioned by (series_id, daily_step)
    for every cross-day and per-slot computation;
-4. a per-slot summary of the samples without labels, windowed per recording, for the
+4. a per-slot summary of the labelled samples, windowed per recording, for the
    normalisation maxima.
+
+The steps that look at the samples again (chunk summaries, marks, maxima) start from the
+shuffled rows of step 1, so the samples are read and shuffled by chunk once.
 """
 
 from __future__ import annotations
@@ -60,7 +63,11 @@ def feature_table(samples: DataFrame, events: DataFrame | None,
     if series is not None:
         samples = filter_series(samples, list(series))
         events = filter_series(events, list(series)) if events is not None else None
-    grid = whole_day_grid(samples, events, params)
-    plain = whole_day_grid(samples, None, params)  # the maxima need no labels
+    imputed = prepare_events(events, params) if events is not None else None
+    labelled, chunks = label_samples(samples, imputed, params, with_chunks=True, whole_rows=True)
+    unscored = without_proximity(labelled)
+    scored = unscored if imputed is None else with_proximity(labelled, chunks, params)
+    grid = pad_to_whole_days(scored, params).withColumns(day_label_columns())
+    plain = pad_to_whole_days(unscored, params)  # the maxima need no closeness scores
     slotted = slot_stage(grid, tuple(days) if days is not None else None, params, plain)
     return finish_features(slotted, params)

@@ -129,5 +129,5 @@ def test_feature_table_columns(spark):
     s = samples_df(spark, list(range(50)), [float(i % 7) for i in range(50)])
     grid = pad_to_whole_days(labelled_samples(s, None), GridParams())
     from actigrid.operators.grid import day_label_columns
-    table = finish_features(slot_stage(grid.withColumns(day_label_columns())))
+    table = finish_features(slot_stage(grid.withColumns(day_label_columns()), plain_grid=grid))
     assert len(table.columns) == 36 and table.count() == 17280

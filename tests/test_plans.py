@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
+
+from pyspark.sql import functions as F
 
 from actigrid.plans import queries as q
 
@@ -21,6 +24,14 @@ def test_feature_table_has_no_python_udf(spark, small_dir):
         assert op not in plan
 
 
+def test_feature_table_reads_the_samples_once(spark, medium_dir):
+    table = q.sleep_feature_table(spark, medium_dir)
+    rows = table.agg(*[F.max(c) for c in table.columns])
+    assert rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Scan parquet.*accel_samples", final)) == 1
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(q.sample_clock(spark, small_dir))
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
