@@ -1,10 +1,12 @@
-"""Find licence notices: exact phrases, and lines that contain most of a notice's words.
-
-The second part is an exact set-similarity join between the lines of all texts and a small
-table of notices. The notices' words are ordered by how many texts hold them, rarest first. A
-line can only contain enough of a notice if it holds one of the notice's first few words in
-that order (prefix filter), has enough words (length filter), and has enough words left after
-the shared one (positional filter); the lines that remain are compared in full.
+"""Find licence notices: exact phrases, and passages that contain most of a notice's words.
+
+A passage is a line, or a run of words about as long as the notice, whatever line breaks it
+holds: notices are often wrapped. The second part is an exact set-similarity join between
+blocks of all texts, which are lines and overlapping stretches of words, and a small table of
+notices. The notices' words are ordered by how many texts hold them, rarest first. A block can
+only contain enough of a notice if it holds one of the notice's first few words in that order
+(prefix filter), has enough words (length filter), and has enough words left after the shared
+one (positional filter); the blocks that remain are compared in full.
 """
 
 from __future__ import annotations
@@ -61,14 +63,19 @@ def notice_words(text: str) -> list[str]:
     return [word for word in re.split(SEPARATORS, text.lower()) if word]
 
 
-def matching_lines(docs: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Every line of `docs` (id, text_key, text) that holds at least `containment` of a notice's words.
+def run_words(notice: str, containment: float = CONTAINMENT) -> int:
+    """Most words of a run that is compared with a notice: at least `containment` of them could be the notice's."""
+    return math.floor(len(notice_words(notice)) / containment + 1e-9)
+
+
+def matching_passages(docs: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+    """Passages of `docs` (id, text_key, text) that hold at least `containment` of a notice's words.
 
-    Gives id, text_key, label and the share of the notice's words. The notices are a parameter of a few
-    kilobytes, so the table of their first words is broadcast.
+    Gives id, text_key, label and the share of the notice's words, at least once for each label that a text
+    has. The notices are a parameter of a few kilobytes, so the table of their first words is broadcast.
     """
-    sets = [(label, set(notice_words(text))) for label, text in notices]
-    vocabulary = sorted(set().union(*[words for _, words in sets]))
+    sets = [(label, set(notice_words(text)), run_words(text, containment)) for label, text in notices]
+    vocabulary = sorted(set().union(*[words for _, words, _ in sets]))
     known = F.array(*map(F.lit, vocabulary))
     counted = (docs.select(F.explode(F.array_intersect(F.split(spaced_words(F.col("text")), " "), known)).alias("word"))
                .groupBy("word").count().collect())
@@ -76,35 +83,48 @@ def matching_lines(docs: DataFrame, notices=NOTICES, containment: float = CONTAI
     order = sorted(vocabulary, key=lambda word: (texts_with.get(word, 0), word))
     rank = {word: place for place, word in enumerate(order)}
     firsts = []
-    for number, (label, words) in enumerate(sets):
+    for label, words, longest in sets:
         ranks, needed = sorted(rank[word] for word in words), math.ceil(containment * len(words) - 1e-9)
-        firsts += [(number, label, ranks, needed, place, first) for place, first in enumerate(ranks[:len(ranks) - needed + 1])]
+        firsts += [(label, ranks, needed, longest, place, first) for place, first in enumerate(ranks[:len(ranks) - needed + 1])]
     table = docs.sparkSession.createDataFrame(
-        firsts, "notice int, label string, notice_ranks array<int>, needed int, notice_place int, first int")
-    starts = "|".join(sorted({re.escape(order[first[-1]]) for first in firsts}))
-    # Only lines with one of the first words are taken apart; `rlike` reads the others once.
-    lines = F.filter(F.split(lower_ascii(F.col("text")), "\n"), lambda line: line.rlike(rf"(?<![a-z0-9])(?:{starts})(?![a-z0-9])"))
+        firsts, "label string, notice_ranks array<int>, needed int, longest int, notice_place int, first int")
+    first_words = sorted({order[first[-1]] for first in firsts})
+    starts = rf"(?<![a-z0-9])(?:{'|'.join(map(re.escape, first_words))})(?![a-z0-9])"
+    # Only texts and blocks with one of the first words are taken apart; `rlike` reads the others once.
+    lines = F.transform(F.filter(F.split("lower", "\n"), lambda line: line.rlike(starts)),
+                        lambda line: F.struct(F.split(spaced_words(line), " ").alias("words"), F.lit(True).alias("is_line")))
+    # Stretches start every `reach` words and are twice as long, so each run lies in one of them.
+    reach = max(longest for _, _, longest in sets)
+    stretches = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(reach)), lambda at: F.slice("words", at, 2 * reach))
+    stretches = F.transform(F.filter(stretches, lambda words: F.arrays_overlap(words, F.array(*map(F.lit, first_words)))),
+                            lambda words: F.struct(words.alias("words"), F.lit(False).alias("is_line")))
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    in_order = F.array_sort(F.transform(F.array_intersect(F.split(spaced_words(F.col("line")), " "), known), lambda word: ranks[word]))
-    held = (docs.select("id", "text_key", F.explode(lines).alias("line")).select("id", "text_key", in_order.alias("ranks"))
-            .select("id", "text_key", "ranks", F.posexplode("ranks").alias("place", "first")))
+    blocks = (docs.select("id", "text_key", lower_ascii(F.col("text")).alias("lower")).where(F.col("lower").rlike(starts))
+              .select("id", "text_key", "lower", F.split(F.trim(spaced_words(F.col("lower"))), " ").alias("words"))
+              .select("id", "text_key", F.explode(F.concat(lines, stretches)).alias("block")).select("id", "text_key", "block.*"))
+    held = (blocks.withColumn("ranks", F.array_sort(F.transform(F.array_intersect("words", known), lambda word: ranks[word])))
+            .select("*", F.posexplode("ranks").alias("place", "first")))
     left = F.least(F.size("notice_ranks") - F.col("notice_place"), F.size("ranks") - F.col("place"))
     shared = F.size(F.array_intersect("ranks", "notice_ranks"))
+    in_order = F.transform("words", lambda word: F.coalesce(ranks[word], F.lit(-1)))
+    in_runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("longest") + 1, F.lit(1))),
+                          lambda at: F.size(F.array_intersect(F.slice(in_order, at, F.col("longest")), F.col("notice_ranks"))))
     return (held.join(F.broadcast(table), "first")
             .where((F.size("ranks") >= F.col("needed")) & (left + F.least("place", "notice_place") >= F.col("needed")))
-            .where(shared >= F.col("needed"))
-            .select("id", "text_key", "label", (shared / F.size("notice_ranks")).alias("share")))
+            .withColumn("shared", F.when(F.col("is_line") | (shared < F.col("needed")), shared).otherwise(F.array_max(in_runs)))
+            .where("shared >= needed")
+            .select("id", "text_key", "label", (F.col("shared") / F.size("notice_ranks")).alias("share")))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices=NOTICES) -> DataFrame:
     """Words, phrase places and licence labels of each text.
 
     `score` is 1 where a phrase stands in the text, else the largest share of a notice found in
-    one line, else 0. A null or empty text has no words and no label. Repeated rows are each
+    one passage, else 0. A null or empty text has no words and no label. Repeated rows are each
     reported; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = (matching_lines(rows, notices).groupBy("id", "text_key")
+    found = (matching_passages(rows, notices).groupBy("id", "text_key")
              .agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
              .withColumnsRenamed({"id": "found_id", "text_key": "found_key"}))
     places = F.array(*[phrase_places(F.col("words"), phrase) for phrase in PHRASES])

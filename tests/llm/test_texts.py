@@ -73,12 +73,33 @@ def test_licenses(docs):
 def test_license_join_equals_comparing_everything(spark):
     notices = [("p", "alpha beta gamma delta epsilon zeta eta theta iota kappa"), ("q", "alpha omega")]
     texts = ["alpha beta gamma delta epsilon zeta eta theta iota", "kappa iota theta eta zeta epsilon delta gamma alpha x y",
-             "alpha beta gamma delta epsilon zeta eta theta", "omega\nalpha", "omega, alpha.\nalpha beta", "alpha alpha alpha"]
+             "alpha beta gamma delta epsilon zeta eta theta", "omega\nalpha", "omega, alpha.\nalpha beta", "alpha alpha alpha",
+             "x " * 25 + "alpha beta gamma\ndelta epsilon zeta\neta theta iota" + " x" * 25, "omega x alpha", "omega\nx\nalpha"]
     docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, text_key long, text string")
-    found = {(r.id, r.label) for r in licenses.matching_lines(docs, notices).collect()}
-    expected = {(i, label) for i, t in enumerate(texts) for line in t.split("\n") for label, notice in notices
-                if len(set(licenses.notice_words(line)) & set(notice.split())) >= 0.9 * len(notice.split())}
-    assert found == expected
+    found = {(r.id, r.label) for r in licenses.matching_passages(docs, notices).collect()}
+
+    def passages(text: str, longest: int) -> list[list[str]]:
+        words = licenses.notice_words(text)
+        return [*map(licenses.notice_words, text.split("\n")), *(words[i:i + longest] for i in range(len(words)))]
+
+    expected = {(i, label) for i, t in enumerate(texts) for label, notice in notices for words in passages(t, licenses.run_words(notice))
+                if len(set(words) & set(notice.split())) >= 0.9 * len(notice.split())}
+    assert found == expected and {(3, "q"), (6, "p"), (7, "q")} <= found and not {i for i, _ in found} & {2, 5, 8}
+
+
+def test_wrapped_notices(spark):
+    # Notices as they stand in source files, with filler words made up for the test around them.
+    filler = " ".join(f"w{i}\n" for i in range(70))
+    texts = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software and associated",
+        "apache": "you may not use this file except in compliance\n * with the License. You may obtain a copy\n * of the License at",
+        "gpl": "you can redistribute it and/or modify\nit under the terms of the GNU General\nPublic License as published",
+        "": "all was well\nand the rights of way\nwere reserved",
+    }
+    rows = [(label, around + text + around) for label, text in texts.items() for around in ("", f"\n{filler}\n")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and all(row.labels == row.doc_id for row in found)
 
 
 @pytest.mark.parametrize("job", [personal_data.find_personal_data, secrets.scan_secrets, quality.judge_documents, licenses.find_licenses])
