@@ -1,7 +1,7 @@
 """Quality rules for documents, with the frequency of lines across documents as the deciding one.
 
 Lines are normalised and hashed; for each host, the distinct texts that hold a line are
-counted. Lines in more texts than the limits allow are boilerplate, and a document that
+counted. Lines in more texts than a fixed limit are boilerplate, and a document that
 consists mostly of boilerplate is rejected. Simple counts within each text (words, symbols,
 repeated lines and repeated passages) reject broken documents before that.
 """
@@ -22,9 +22,8 @@ SPACES = " \t\n\x0b\x0c\r"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-# A line is boilerplate of a host if more texts hold it than both limits allow.
+# A line is boilerplate of a host if more distinct texts hold it, however large the host is.
 MAX_LINE_TEXTS = 20
-MAX_LINE_SHARE = 0.01
 # A document is depleted if less than this share of its words is left without boilerplate.
 MIN_WORDS_LEFT = 0.3
 
@@ -77,12 +76,10 @@ def words_left(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Da
     host = F.struct(F.col(host_col).isNull(), F.coalesce(F.col(host_col).cast("string"), F.lit("")))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.xxhash64(host).alias("host"),
                        normalised_lines(F.col(text_col)).alias("lines"))
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     lines = rows.select("id", "text_key", "host", F.explode("lines").alias("x")).select("id", "text_key", "host", "x.*")
     frequent = (lines.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count("one").alias("texts"))
-                .where(F.col("texts") > MAX_LINE_TEXTS).join(sizes, "host")
-                .where(F.col("texts") > MAX_LINE_SHARE * F.col("host_docs")).select("host", "line", F.lit(True).alias("frequent")))
+                .where(F.col("texts") > MAX_LINE_TEXTS).select("host", "line", F.lit(True).alias("frequent")))
     return (lines.join(frequent, ["host", "line"], "left").groupBy("id", "text_key")
             .agg((F.sum(F.when(F.col("frequent").isNull(), F.col("words")).otherwise(0)) / F.sum("words")).alias("left")))
 

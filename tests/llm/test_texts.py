@@ -60,6 +60,14 @@ def test_frequent_lines_deplete_documents(spark):
     assert [i for i, good in sorted(kept.items()) if not good] == list(range(100, 130))
 
 
+def test_frequent_lines_on_a_large_host(spark):
+    menu = "home news contact imprint search login help terms privacy cookies"
+    rows = [(i, f"{menu}\nnumber {i}", "a") for i in range(21)]
+    rows += [(100 + i, " ".join(f"w{i}x{k}" for k in range(12)), "a") for i in range(2500)] + [(5000 + i, "one text", "a") for i in range(500)]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id < 5000")
+    assert {r.doc_id for r in found.where("not kept").collect()} == set(range(21))
+
+
 def test_licenses(docs):
     rows = by_id(licenses.find_licenses(docs), docs.count())
     for i, row in rows.items():
