@@ -1,8 +1,8 @@
 """Find secrets: known forms by pattern, and random strings by how badly they tokenise.
 
-A byte-pair vocabulary packs ordinary words into few tokens. A long run that needs a token
-for every one or two characters is random; unless it is a digest, a UUID or a plain number,
-it is reported as `random`.
+A byte-pair vocabulary packs ordinary words into few tokens. A long run, or a stretch of one,
+that needs a token for every one or two characters is random; unless it is a digest, a UUID or
+a plain number, it is reported as `random`.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{64})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 MAX_CHARS_PER_TOKEN = 1.9
+# A stretch ends where it has this many characters more than its tokens allow: about one ordinary word.
+WORD_EXCESS = 4.0
+# A stretch needs this many badly tokenised characters; its ends may tokenise well by chance.
+LEAST_CORE = 16
+LEAST_CHARS = 20
+# What is left of a random string beside a known secret is reported from this length on.
+LEAST_REST = 6
+SEPARATORS = "+/_=-"
+PART = re.compile(r"[A-Za-z0-9]{20,}+")
 # Tokens are counted in pieces of this length, which bounds the time for very long runs.
 PIECE = 256
 PLACEHOLDER = "[secret]"
@@ -56,12 +65,58 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return ENCODINGS[key]
 
 
-def looks_random(run: str, encode) -> bool:
+def token_sizes(run: str, sizes) -> list[int]:
+    return [size for i in range(0, len(run), PIECE) for size in sizes(run[i:i + PIECE])]
+
+
+def tokenises_badly(run: str, sizes) -> bool:
+    return len(run) <= MAX_CHARS_PER_TOKEN * len(token_sizes(run, sizes))
+
+
+def is_public(run: str) -> bool:
+    """Whether a string is a digest, a UUID or a plain number, or has no letter or digit at all."""
+    return not any(map(str.isalpha, run)) or bool(DIGEST.fullmatch(run) or UUID.fullmatch(run))
+
+
+def random_stretches(run: str, sizes) -> list[tuple[int, int]]:
+    """Start and end of what looks random in a run: all of it, parts between separators, or stretches beside words.
+
+    In stretches, separators neither speak for randomness nor against it; a stretch is widened to the
+    separators around it. Short words between separators only count as random if they mix kinds of characters.
+    """
+    if is_public(run):
+        return []
     kinds = sum(any(test(c) for c in run) for test in (str.isdigit, str.islower, str.isupper))
-    if kinds < 2 or DIGEST.fullmatch(run) or UUID.fullmatch(run):
-        return False
-    tokens = sum(len(encode(run[i:i + PIECE])) for i in range(0, len(run), PIECE))
-    return len(run) <= MAX_CHARS_PER_TOKEN * tokens
+    if kinds > 1 and tokenises_badly(run, sizes):
+        return [(0, len(run))]
+    spans = [m.span() for m in PART.finditer(run) if tokenises_badly(m[0], sizes)]
+    cores, at, start, end, gain, best = [], 0, 0, 0, 0.0, 0.0
+    for size in token_sizes(run, sizes):
+        if run[at] not in SEPARATORS:
+            if gain == 0:
+                start = end = at
+            gain += MAX_CHARS_PER_TOKEN - size
+            if gain > best:
+                best, end = gain, at + size
+            if gain <= max(0, best - WORD_EXCESS):
+                cores.append((start, end))
+                gain = best = 0.0
+        at += size
+    for start, end in [*cores, (start, end)]:
+        if end - start >= LEAST_CORE:
+            while start and run[start - 1] not in SEPARATORS:
+                start -= 1
+            while end < len(run) and run[end] not in SEPARATORS:
+                end += 1
+            spans.append((start, end))
+    found, uuids = [], [m.span() for m in UUID.finditer(run)]
+    for start, end in sorted(spans):
+        if end - start < LEAST_CHARS or is_public(run[start:end]) or any(a <= start and end <= b for a, b in uuids):
+            continue
+        if found and start < found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -72,15 +127,20 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def random_strings(text: str, known: list[tuple[int, int, int]], encode) -> list[tuple[int, int, int]]:
-    """Random strings outside the known secrets."""
-    runs = [(m.start(), 3, m.end()) for m in RUN.finditer(text) if looks_random(m[0], encode)]
+def random_strings(text: str, known: list[tuple[int, int, int]], sizes) -> list[tuple[int, int, int]]:
+    """Random strings, without the parts that are known secrets."""
     free, k, reach = [], 0, 0
-    for start, kind, end in runs:
-        while k < len(known) and known[k][0] < end:
-            reach, k = max(reach, known[k][2]), k + 1
-        if reach <= start:
-            free.append((start, kind, end))
+    for run in RUN.finditer(text):
+        for start, end in random_stretches(run[0], sizes):
+            at, end = run.start() + start, run.start() + end
+            rests = []
+            while k < len(known) and known[k][0] < end:
+                rests.append((max(at, reach), known[k][0]))
+                reach, k = max(reach, known[k][2]), k + 1
+            rests.append((max(at, reach), end))
+            for a, b in rests:
+                if b - a == end - at or b - a >= LEAST_REST and tokenises_badly(text[a:b], sizes):
+                    free.append((a, 3, b))
     return free
 
 
@@ -103,13 +163,14 @@ def secret_finder(spark: SparkSession, folder: str | None = None):
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string, clean string")
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encode = lru_cache(4096)(encoding(shared.value).encode_ordinary)
+        tokens = encoding(shared.value)
+        sizes = lru_cache(4096)(lambda piece: [len(token) for token in tokens.decode_tokens_bytes(tokens.encode_ordinary(piece))])
         for batch in texts:
             rows = []
             for text in batch:
                 text = text or ""
                 known = known_secrets(text)
-                spans = sorted(known + random_strings(text, known, encode))
+                spans = sorted(known + random_strings(text, known, sizes))
                 count = [sum(kind == k for _, kind, _ in known) for k in range(3)]
                 rows.append((*count, hashlib.sha256(told(known).encode()).hexdigest(), told(spans),
                              redact(text, spans) if spans else None))

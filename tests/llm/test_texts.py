@@ -42,6 +42,20 @@ def test_secrets(docs):
     assert not any(row.text and ("qX9vT2mK8" in row.text or "hunter22" in row.text) for row in clean)
 
 
+def test_secrets_beside_words_and_known_secrets(spark):
+    # All strings are made up for the test; none opens anything.
+    mixed, lower, rest = "qX9vT2mK8pLw3ZrB7nYc5HdG", "xqzvkjwpfgbhqxzjkvwqpzxf", "Zq7Xw9Kv3Tp"
+    texts = {f"see com/services/webhooks/incoming/notifications/{mixed}/settings/overview now": mixed, f"client_credential_{lower}": lower, lower: lower,
+             f"{rest}/deadbeefdeadbeefdeadbeef": rest}
+    harmless = ["org/apache/spark/sql/catalyst/expressions", "to-be-or-not-to-be-it-is-so-we-go", "items/123e4567-e89b-12d3-a456-426614174000/view_all_settings",
+                "-" * 40, "2024-01-02-12-34-56-78-90", "12345678901234567890123"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *harmless])], "doc_id long, text string")
+    clean = {r.doc_id: r.clean for r in docs.select("doc_id", secrets.redacted(docs).alias("clean")).collect()}
+    assert not [t for i, (t, secret) in enumerate(texts.items()) if secret in clean[i]]
+    assert clean[0].startswith("see com/services/") and clean[0].endswith("/settings/overview now")
+    assert [clean[len(texts) + i] for i in range(len(harmless))] == harmless
+
+
 def test_quality_counts(docs):
     for i, row in by_id(quality.judge_documents(docs), docs.count()).items():
         expected = brute.quality(brute.ODD_TEXTS[i])
