@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.llm.tables import DOCUMENT_COLUMNS, cut_lineage, read_table
@@ -269,21 +269,33 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that only rows with the same id and text share; ids alone may be null or repeated."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document, `class_id` and `links`.
 
     Two documents are linked if they share at least 0.8 of their distinct five-word shingles. A
     class holds all documents connected by links and is named by its smallest id; `links` counts
     the other documents that a document is linked with, copies included. Texts without words are copies
-    of each other, and a text of fewer than five words is one shingle. Ids name texts; rows with a
-    null id get a class all the same. Other columns are ignored.
+    of each other, and a text of fewer than five words is one shingle. Rows with a null
+    or repeated id are documents of their own; a class without any id is named by a row's key. Other columns
+    are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = cut_lineage(texts.select("id", F.pandas_udf(sign, "digest binary, bands array<long>, values binary")("text").alias("s"))
-                         .select("id", "s.*"))
+    found = document_classes(docs, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), F.coalesce("first.id", "first.key").alias("class_id"), "links")
+
+
+def document_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """For each document its id, `key` and `links`, and the id and key of the `first` document of its class."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    signed = cut_lineage(texts.select("id", "key", F.pandas_udf(sign, "digest binary, bands array<long>, values binary")("text").alias("s"))
+                         .select("id", "key", "s.*"))
     sets = cut_lineage(signed.groupBy("digest").agg(
-        F.coalesce(F.min("id"), F.first(F.xxhash64("digest"))).alias("node"), F.count(F.lit(1)).alias("copies"),
-        F.first("bands").alias("bands"), F.first("values").alias("values")))
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first("bands").alias("bands"), F.first("values").alias("values")).withColumn("node", F.col("first.key")))
     banded = sets.select("node", F.explode("bands").alias("band"))
     # Bands that hold the same sets would be compared over and over; one of them is enough.
     buckets = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
@@ -293,13 +305,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     clusters = components(likely)
     clusters = clusters.unionAll(clusters.select("root", "root").distinct())
     clusters = clusters.join(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
-    inside = clusters.join(sets.select("node", "copies"), "node").join(texts.withColumnRenamed("id", "node").dropDuplicates(["node"]), "node")
+    inside = clusters.join(sets.select("node", "copies"), "node").join(texts.select(F.col("key").alias("node"), "text").dropDuplicates(["node"]), "node")
     exact = cut_lineage(compared(inside.select("node", "root", "n", "copies", "text"), "root", "n", CLUSTER_BLOCK)
                         .mapInPandas(exact_links, "a long, b long, links long"))
     links = exact.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    classes = (sets.select("digest", "node", "copies").join(links, "node", "left").join(components(exact.select("a", "b")), "node", "left")
-               .select("digest", F.coalesce("root", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return signed.select(F.col("id").alias(id_col), "digest").join(classes, "digest").drop("digest")
+    linked = components(exact.select("a", "b"))
+    linked = linked.unionAll(linked.select("root", "root").distinct())
+    firsts = linked.join(sets.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("class_first"))
+    classes = (sets.select("digest", "node", "copies", "first").join(links, "node", "left")
+               .join(linked.join(firsts, "root").select("node", "class_first"), "node", "left")
+               .select("digest", F.coalesce("class_first", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    return signed.select("id", "key", "digest").join(classes, "digest").drop("digest")
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +324,7 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: of each class of near copies, the document with the smallest id."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    first = similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*DOCUMENT_COLUMNS)
+    """Pipeline stage: of each class of near copies, one document: that with the smallest id, if any has one."""
+    keyed = docs.select(*DOCUMENT_COLUMNS, row_key("doc_id", "text").alias("key"))
+    first = document_classes(docs, "doc_id", "text").where("key = first.key").select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*DOCUMENT_COLUMNS)

@@ -67,6 +67,16 @@ def test_group_of_many_near_copies_is_split_into_blocks(spark, monkeypatch):
     check_links(spark, rows)
 
 
+def test_one_row_of_each_class_stays_without_or_with_repeated_ids(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    rows = [(None, a), (None, a + " more"), (None, b), (3, c), (3, c), (3, d), (8, e + " more"), (None, e), (None, e)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.near_duplicates_stage(spark, docs.repartition(3), "").collect()]
+    assert len(kept) == 5 and {(None, b), (3, c), (3, d), (8, e + " more")} < set(kept)
+    found = near_duplicates.similar_documents(docs).collect()
+    assert len(found) == len(rows) and [r.links for r in found if r.class_id == 8] == [2, 2, 2]
+
+
 def test_no_documents(spark):
     assert near_duplicates.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
