@@ -1,8 +1,8 @@
 """Quality rules for documents, with the frequency of lines across documents as the deciding one.
 
 Lines are normalised and hashed; for each host, the distinct texts that hold a line are
-counted. Lines in more texts than a fixed limit are boilerplate, and a document that
-consists mostly of boilerplate is rejected. Simple counts within each text (words, symbols,
+counted. Lines in more texts than a fixed limit are boilerplate and are taken out of the texts;
+a document of which too little is left is rejected. Simple counts within each text (words, symbols,
 repeated lines and repeated passages) reject broken documents before that.
 """
 
@@ -65,41 +65,46 @@ def count_texts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Hash and number of words of each line that holds a word; case and spacing don't count."""
-    lines = F.transform(F.split(F.lower(text), "\n"), lambda x: F.trim(F.regexp_replace(x, r"[\x20\x09-\x0D]+", " ")))
-    return F.transform(F.filter(lines, lambda x: x != ""),
-                       lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words")))
+    """Place, hash and number of words of each line that holds a word; case and spacing don't count."""
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda x, at: F.struct(
+        at.alias("at"), F.trim(F.regexp_replace(x, r"[\x20\x09-\x0D]+", " ")).alias("x")))
+    return F.transform(F.filter(lines, lambda line: line["x"] != ""), lambda line: F.struct(
+        line["at"].alias("at"), F.xxhash64(line["x"]).alias("line"), F.size(F.split(line["x"], " ")).alias("words")))
 
 
-def words_left(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """Share of each document's words outside lines that are frequent on its host."""
-    host = F.struct(F.col(host_col).isNull(), F.coalesce(F.col(host_col).cast("string"), F.lit("")))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.xxhash64(host).alias("host"),
-                       normalised_lines(F.col(text_col)).alias("lines"))
-    lines = rows.select("id", "text_key", "host", F.explode("lines").alias("x")).select("id", "text_key", "host", "x.*")
+def frequent_lines(rows: DataFrame) -> DataFrame:
+    """For each text of `rows` (id, text_key, host, text) with lines that are frequent on its host: their places and words."""
+    lines = (rows.select("id", "text_key", "host", F.explode(normalised_lines(F.col("text"))).alias("x"))
+             .select("id", "text_key", "host", "x.*"))
     frequent = (lines.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count("one").alias("texts"))
-                .where(F.col("texts") > MAX_LINE_TEXTS).select("host", "line", F.lit(True).alias("frequent")))
-    return (lines.join(frequent, ["host", "line"], "left").groupBy("id", "text_key")
-            .agg((F.sum(F.when(F.col("frequent").isNull(), F.col("words")).otherwise(0)) / F.sum("words")).alias("left")))
+                .where(F.col("texts") > MAX_LINE_TEXTS).select("host", "line"))
+    return lines.join(frequent, ["host", "line"]).groupBy("id", "text_key", "host").agg(F.collect_set(F.struct("at", "words")).alias("frequent"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Counts and verdict for each document.
+    """Counts and verdict for each document, and `clean_text`, its text without the lines that are frequent on its host.
+
+    The counts are those of the whole text; `kept` also asks for enough words in the clean one.
 
     A null or empty text has no words and fails. Rows with a null host form one host of their
     own. Exact copies count as one text when lines are counted, so copying alone makes no
     boilerplate; repeated rows each get the same verdict. Other columns are ignored.
     """
-    counted = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.pandas_udf(count_texts, COUNTS)(text_col).alias("counts"))
+    host = F.struct(F.col(host_col).isNull(), F.coalesce(F.col(host_col).cast("string"), F.lit("")))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.xxhash64(host).alias("host"), F.col(text_col).alias("text"))
+    found = frequent_lines(rows).withColumnsRenamed({"id": "found_id", "text_key": "found_key", "host": "found_host"})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = words_left(docs, id_col, text_col, host_col).withColumnsRenamed({"id": "left_id", "text_key": "left_key"})
-    return (counted.select("id", "text_key", "counts.*")
-            .join(left, F.col("id").eqNullSafe(F.col("left_id")) & (F.col("text_key") == F.col("left_key")), "left")
+    clean = F.array_join(F.filter(F.split("text", "\n"), lambda x, at: ~F.array_contains(F.col("frequent.at"), at)), "\n")
+    left = F.col("n_words") - F.aggregate(F.coalesce("frequent.words", F.array().cast("array<int>")), F.lit(0), lambda n, words: n + words)
+    return (rows.withColumn("counts", F.pandas_udf(count_texts, COUNTS)("text")).select(*rows.columns, "counts.*")
+            .join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")) & (F.col("host") == F.col("found_host")), "left")
             .withColumn("base_failed", failed)
-            .withColumn("words_left", F.coalesce("left", F.lit(0.0)))
+            .withColumn("left", left)
+            .withColumn("words_left", F.when(F.col("n_words") > 0, F.col("left") / F.col("n_words")).otherwise(0.0))
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.col("words_left") >= MIN_WORDS_LEFT)).alias("kept"), "words_left"))
+                    (~F.col("base_failed") & (F.col("left") >= MIN_WORDS) & (F.col("words_left") >= MIN_WORDS_LEFT)).alias("kept"), "words_left",
+                    F.when(F.col("frequent").isNull(), F.col("text")).otherwise(clean).alias("clean_text")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,11 @@ def test_frequent_lines_deplete_documents(spark):
     rows = [(i, f"{menu.upper()} \n{text}", "a") for i, text in enumerate(own)]
     rows += [(100 + i, f"{menu}\nnumber {i}", "a") for i in range(30)]  # little but the menu
     rows += [(200, f"{menu}\nnumber", "b")] + [(300 + i, own[0], "b") for i in range(40)]  # other host; exact copies
-    kept = {r.doc_id: r.kept for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    kept = {r.doc_id: r.kept for r in found}
     assert [i for i, good in sorted(kept.items()) if not good] == list(range(100, 130))
+    without_menu = {i: text.split("\n", 1)[1] if source == "a" else text for i, text, source in rows}
+    assert {r.doc_id: r.clean_text for r in found} == without_menu
 
 
 def test_frequent_lines_on_a_large_host(spark):
