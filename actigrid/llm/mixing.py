@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actigrid.llm.tables import DOCUMENT_COLUMNS, cut_lineage, read_table
+from actigrid.llm.tables import DOCUMENT_COLUMNS, broadcast_if_small, cut_lineage, read_table
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 WEIGHT_CYCLE = (5, 2, 1)
@@ -91,7 +91,8 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     last = (inside.withColumn("start", start)
             .where((F.col("start") <= F.col("more")) & (F.col("more") < F.col("start") + F.col("size")))
             .select(*key, F.col("place").alias("last_place"), ((F.col("more") - F.col("start")) / F.col("size")).alias("part")))
-    return sized, targets.join(last, key, "left").drop("more")
+    # Joined by source, all texts of a large source would meet in one task.
+    return sized, broadcast_if_small(targets.join(last, key, "left").drop("more"))
 
 
 def taken_words() -> Column:

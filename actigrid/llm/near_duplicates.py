@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.llm.tables import DOCUMENT_COLUMNS, cut_lineage, read_table
+from actigrid.llm.tables import DOCUMENT_COLUMNS, broadcast_if_small, cut_lineage, read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -29,7 +29,8 @@ BANDS, BAND_VALUES = 28, 5
 TOLERANCE = 1e-6  # a pair is dropped below this probability of reaching the threshold
 VALUES_AT_ONCE = 20
 # Rows that are compared as one block: of a bucket by MinHash values, of a cluster by whole texts.
-BUCKET_BLOCK, CLUSTER_BLOCK = 1024, 256
+BUCKET_BLOCK, CLUSTER_BLOCK = 1024, 1024
+CLUSTER_BYTES = 1 << 22  # and the most text of a cluster's block, unless one text alone is longer
 PAIRS_AT_ONCE = 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNFACTOR = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -231,18 +232,18 @@ def exact_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "links": (linked @ rows["copies"].to_numpy()).astype(np.int64)})
 
 
-def compared(rows: DataFrame, group: str, size: str, block_rows: int) -> DataFrame:
+def compared(rows: DataFrame, group: str, blocks: str) -> DataFrame:
     """Rows with `part` and `side`, sorted, so that tasks see every pair of a group once.
 
-    A group of more than `block_rows` rows is cut into blocks; each row goes to the parts of its block with
+    A group is cut into as many blocks as its column `blocks` says; each row goes to the parts of its block with
     itself (side 0) and with every other block (sides 1 and 2).
     """
-    blocks = F.ceil(F.col(size) / block_rows)
+    blocks, dropped = F.col(blocks), (group, blocks)
     block = F.pmod(F.xxhash64("node"), blocks)
     places = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.xxhash64(F.col(group), F.least(block, other), F.greatest(block, other)).alias("part"),
         F.when(other == block, 0).when(other > block, 1).otherwise(2).alias("side")))
-    return (rows.withColumn("place", F.explode(places)).select(*[c for c in rows.columns if c not in (group, size)], "place.*")
+    return (rows.withColumn("place", F.explode(places)).select(*[c for c in rows.columns if c not in dropped], "place.*")
             .repartition("part").sortWithinPartitions("part"))
 
 
@@ -291,23 +292,24 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def document_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """For each document its id, `key` and `links`, and the id and key of the `first` document of its class."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    signed = cut_lineage(texts.select("id", "key", F.pandas_udf(sign, "digest binary, bands array<long>, values binary")("text").alias("s"))
-                         .select("id", "key", "s.*"))
+    signed = cut_lineage(texts.select("id", "key", F.pandas_udf(sign, "digest binary, bands array<long>, values binary")("text").alias("s"),
+                                      F.octet_length("text").alias("bytes")).select("id", "key", "bytes", "s.*"))
     sets = cut_lineage(signed.groupBy("digest").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first"), F.count(F.lit(1)).alias("copies"), F.max("bytes").alias("bytes"),
         F.first("bands").alias("bands"), F.first("values").alias("values")).withColumn("node", F.col("first.key")))
     banded = sets.select("node", F.explode("bands").alias("band"))
     # Bands that hold the same sets would be compared over and over; one of them is enough.
     buckets = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-               .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", "n"))
+               .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / BUCKET_BLOCK).alias("blocks")))
     members = banded.join(buckets, "band").join(sets.select("node", "values"), "node")
-    likely = compared(members, "band", "n", BUCKET_BLOCK).mapInPandas(likely_links, "a long, b long")
+    likely = compared(members, "band", "blocks").mapInPandas(likely_links, "a long, b long")
     clusters = components(likely)
     clusters = clusters.unionAll(clusters.select("root", "root").distinct())
-    clusters = clusters.join(clusters.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
-    inside = clusters.join(sets.select("node", "copies"), "node").join(texts.select(F.col("key").alias("node"), "text").dropDuplicates(["node"]), "node")
-    exact = cut_lineage(compared(inside.select("node", "root", "n", "copies", "text"), "root", "n", CLUSTER_BLOCK)
-                        .mapInPandas(exact_links, "a long, b long, links long"))
+    clusters = clusters.join(sets.select("node", "copies", "bytes"), "node")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / CLUSTER_BLOCK, F.sum("bytes") / CLUSTER_BYTES))
+    clusters = broadcast_if_small(clusters.join(clusters.groupBy("root").agg(blocks.alias("blocks")), "root").drop("bytes"))
+    inside = texts.select(F.col("key").alias("node"), "text").join(clusters, "node").dropDuplicates(["node"])
+    exact = cut_lineage(compared(inside, "root", "blocks").mapInPandas(exact_links, "a long, b long, links long"))
     links = exact.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = components(exact.select("a", "b"))
     linked = linked.unionAll(linked.select("root", "root").distinct())
@@ -326,5 +328,9 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: of each class of near copies, one document: that with the smallest id, if any has one."""
     keyed = docs.select(*DOCUMENT_COLUMNS, row_key("doc_id", "text").alias("key"))
-    first = document_classes(docs, "doc_id", "text").where("key = first.key").select("key").distinct()
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*DOCUMENT_COLUMNS)
+    copy = F.col("key") != F.col("first.key")
+    # Most rows stay as they are: they are told by the few keys of copies and repeated rows, and need no shuffle.
+    marked = broadcast_if_small(document_classes(docs, "doc_id", "text").groupBy("key").agg(
+        F.bool_or(copy).alias("copy"), F.count(F.lit(1)).alias("rows")).where("copy or rows > 1"))
+    repeated = keyed.join(marked.where("not copy"), "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(marked, "key", "left_anti").unionAll(repeated).select(*DOCUMENT_COLUMNS)
