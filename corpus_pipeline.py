@@ -12,7 +12,7 @@ from actigrid.llm.decontamination import decontamination_stage
 from actigrid.llm.mixing import mix_stage
 from actigrid.llm.near_duplicates import near_duplicates_stage
 from actigrid.llm.secrets import secrets_stage
-from actigrid.llm.tables import read_table
+from actigrid.llm.tables import drop_folder, read_table
 from actigrid.llm.toxicity import toxicity_stage
 from actigrid.session import scratch_path
 
@@ -26,9 +26,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; the result is the last stage's table."""
-    docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "corpus")
+    """Apply all stages to the documents; the result is the last stage's table, and the earlier ones are deleted."""
+    docs, folder, before = read_table(spark, data_dir, "documents"), scratch_path(spark, "corpus"), None
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            drop_folder(spark, before)
+        before = f"{folder}/{name}"
     return docs
