@@ -8,13 +8,14 @@ logged unworn stretches, `trial_samples.parquet` and `trial_nonwear.parquet`.  E
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
 from actigrid.functions.timeparse import wall_time
-from actigrid.operators import reports, rhythm
+from actigrid.operators import copies, hidden_states, reports, rhythm
 from actigrid.operators.drift import compare_features
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
@@ -24,14 +25,16 @@ from actigrid.operators.proximity import AFTER, BEFORE, marked_samples
 from actigrid.operators.quality import event_rule_violations, event_time_mismatches, sample_rule_violations
 from actigrid.operators.samples import label_samples
 from actigrid.operators.slots import slot_stage
-from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS
+from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS, GridParams
 from actigrid.plans.feature_table import feature_table, labelled_samples, whole_day_grid as _whole_day_grid
-from actigrid.sources.tables import (EVENTS_TABLE, NONWEAR_SCHEMA, NONWEAR_TABLE, SAMPLES_TABLE, TRIAL_TABLE,
-                                     UNLABELLED_TABLE, filter_series,
+from actigrid.session import checkpoint_root
+from actigrid.sources.tables import (EVENTS_TABLE, NONWEAR_SCHEMA, NONWEAR_TABLE, REPLAY_TABLE, SAMPLES_TABLE,
+                                     TRIAL_TABLE, UNLABELLED_TABLE, filter_series,
                                      read_raw_events, read_raw_samples, table_path, type_samples,
                                      typed_events, typed_samples)
 
 P = DEFAULT_PARAMS
+ALL_SAMPLE_TABLES = (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE, REPLAY_TABLE)
 
 
 # ---- inputs ---------------------------------------------------------------------------
@@ -351,6 +354,34 @@ def rest_activity_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
 
+def copied_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of readings that occur more than once in any of the sample tables: replayed buffers, double uploads."""
+    checkpoint_root(spark)
+    pooled = [raw_samples(spark, data_dir, table).select(F.lit(table).alias("source"), "series_id", "step", "anglez")
+              for table in ALL_SAMPLE_TABLES]
+    return copies.copied_stretches(reduce(DataFrame.unionAll, pooled), P)
+
+
+def movement(spark: SparkSession, data_dir: str, table: str = SAMPLES_TABLE, labelled: bool = False,
+             params: GridParams = P) -> DataFrame:
+    """Angle change, mask and state of every sample of a table, with its chunk; unlabelled states are unknown."""
+    events = _imputed_events(events_typed(spark, data_dir), params) if labelled else None
+    return (label_samples(samples_with_repeats(spark, data_dir, table), events, params)
+            .select("series_id", "_chunk", "step", "diff_anglez", "mask", "target"))
+
+
+def hidden_sleep_states(spark: SparkSession, data_dir: str, params: GridParams = P) -> DataFrame:
+    """Awake probability of every sample, scored nights or not, from the movement of its whole recording."""
+    checkpoint_root(spark)
+    tables = {table: movement(spark, data_dir, table, table == SAMPLES_TABLE, params)
+              .select("series_id", "_chunk", "step", "target", hidden_states.movement_symbol().alias("symbol")).checkpoint()
+              for table in (SAMPLES_TABLE, UNLABELLED_TABLE)}
+    matrices = hidden_states.step_matrices(tables[SAMPLES_TABLE])
+    found = [hidden_states.awake_probabilities(rows.drop("target"), matrices)
+             .select(F.lit(table).alias("source"), "series_id", "step", F.round("p_awake", 4).alias("p_awake")) for table, rows in tables.items()]
+    return found[0].unionAll(found[1])
+
+
 def sleep_period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's main sleep period, found from arm movement alone."""
     return rhythm.sleep_period_windows(_clocked(spark, data_dir), P)

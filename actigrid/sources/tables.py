@@ -41,6 +41,7 @@ EVENTS_TABLE = "sleep_events"
 UNLABELLED_TABLE = "test_samples"
 TRIAL_TABLE = "trial_samples"
 NONWEAR_TABLE = "trial_nonwear"
+REPLAY_TABLE = "replay_samples"
 
 
 def table_path(base_dir: str, name: str) -> str:
