@@ -15,6 +15,7 @@ from actigrid.session import RECOMMENDED_CONF
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("actigrid-tests")
                .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.driver.memory", "4g")  # one JVM runs every test
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
