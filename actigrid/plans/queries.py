@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
 from actigrid.functions.timeparse import wall_time
-from actigrid.operators import copies, hidden_states, reports, rhythm
+from actigrid.operators import activity, copies, hidden_states, reports, rhythm
 from actigrid.operators.drift import compare_features
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
@@ -347,11 +347,26 @@ def nonwear_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.nonwear_recall(slot_stage(grid, None, P), logged, P)
 
 
+def _of_each_table(spark: SparkSession, data_dir: str, job) -> DataFrame:
+    """A job's result on the clocked samples of each of three tables by itself; `source` names the table."""
+    tables = [job(_clocked(spark, data_dir, table), P).select(F.lit(table).alias("source"), "*")
+              for table in (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE)]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def rest_activity_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steadiness, fragmentation and least and most active hours of every recording of all three sample tables."""
-    tables = [rhythm.rest_activity_rhythm(_clocked(spark, data_dir, table), P)
-              .select(F.lit(table).alias("source"), "*") for table in (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE)]
-    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+    return _of_each_table(spark, data_dir, rhythm.rest_activity_rhythm)
+
+
+def daily_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each wearer's own day, near 24 hours."""
+    return _of_each_table(spark, data_dir, activity.daily_period)
+
+
+def activity_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady activity of every recording."""
+    return _of_each_table(spark, data_dir, activity.activity_change_points)
 
 
 def copied_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
