@@ -33,6 +33,7 @@ WEAK_PATTERNS = {
 }
 WEAK = r"(?<![0-9A-Za-z+.-])(?:" + "|".join(WEAK_PATTERNS.values()) + r")(?![0-9A-Za-z])"
 KINDS = [*PATTERNS, *WEAK_PATTERNS]
+LEAST_CHARS = {"card": 16, "phone": 9}  # shorter matches, such as plain numbers, can't pass and aren't looked at
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Gazetteer: endings of addresses, calling codes, card issuers and account countries.
 KNOWN = {
@@ -47,30 +48,49 @@ KNOWN = {
 FOR = r"(?i)(?:call|phone|tel|mobile|fax|contact|mail|write to|address|card|visa|ssn|social security|iban|account|ip)\W*$"
 AGAINST = r"(?i)(?:version|isbn|issn|order|invoice|part|page|section|doi|total|room|no\.|number of)\W*$"
 LABELERS = ("form", "known", "context", "surroundings")
+GROUP_PARTS = 256
 CONTEXT = 24  # characters before a span that the context labeler reads
 ROUNDS = 50
 MARK, NO_MARK = "\u0001", "\u0002"
-SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def spans_of(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their places in code points.
+def parts_of(text: Column, pattern: str) -> Column:
+    """The text cut at its leftmost non-overlapping matches: parts with odd numbers are the matches."""
+    return F.split(F.regexp_replace(text, f"({pattern})", f"{MARK}$1{MARK}"), MARK)
 
-    Every match is put between marks, and the text is split there: parts with odd numbers are
-    the matches, and the lengths of the parts before give their places.
+
+def no_numbers() -> Column:
+    return F.array().cast("array<int>")
+
+
+def running_sums(parts: str) -> Column:
+    """Where each part ends in its group of parts, in code points; a list for each group.
+
+    A list is copied for each number that it gets, so one list for the whole text would take quadratic time.
     """
-    parts = F.split(F.regexp_replace(text, f"({pattern})", f"{MARK}$1{MARK}"), MARK)
-    numbered = F.transform(parts, lambda part, i: F.struct(i.alias("i"), part.alias("part"), F.left(F.get(parts, i + 1), F.lit(1)).alias("after")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("found"))
+    def summed(first: Column) -> Column:
+        members = F.sequence(first, F.least(first + GROUP_PARTS, F.size(parts)) - 1)
+        return F.aggregate(members, no_numbers(), lambda ends, i: F.concat(ends, F.array(last(ends) + F.length(F.get(parts, i)))))
+
+    return F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(GROUP_PARTS)), summed)
+
 
-    def step(state: Column, x: Column) -> Column:
-        end = state["at"] + F.length(x["part"])
-        span = F.struct(state["at"].alias("start"), end.alias("end"), x["part"].alias("value"), state["before"].alias("before"),
-                        F.coalesce(x["after"], F.lit("")).alias("after"))
-        return F.struct(end.alias("at"), F.right(x["part"], F.lit(CONTEXT)).alias("before"),
-                        F.when(x["i"] % 2 == 1, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"))
+def last(numbers: Column) -> Column:
+    return F.coalesce(F.get(numbers, F.size(numbers) - 1), F.lit(0))
 
-    return F.when(F.size(parts) > 1, F.aggregate(numbered, start, step)["found"]).otherwise(F.array().cast(SPAN))
+
+def ends_of(groups: str) -> Column:
+    """Where each part ends in the text, from the groups' own sums."""
+    before = F.aggregate(groups, F.array(F.lit(0)).cast("array<int>"), lambda starts, group: F.concat(starts, F.array(last(starts) + last(group))))
+    return F.flatten(F.zip_with(F.col(groups), F.slice(before, F.lit(1), F.size(groups)), lambda group, start: F.transform(group, lambda end: end + start)))
+
+
+def spans_of(parts: str, ends: str) -> Column:
+    """Matches with their places in code points: the parts with odd numbers."""
+    places = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1, F.lit(2))).otherwise(no_numbers())
+    return F.transform(places, lambda i: F.struct(
+        F.get(ends, i - 1).alias("start"), F.get(ends, i).alias("end"), F.get(parts, i).alias("value"),
+        F.right(F.get(parts, i - 1), F.lit(CONTEXT)).alias("before"), F.coalesce(F.left(F.get(parts, i + 1), F.lit(1)), F.lit("")).alias("after")))
 
 
 def luhn(digits: Column) -> Column:
@@ -106,14 +126,18 @@ def judged(kind: str, spans: Column) -> Column:
             s["value"].rlike("[ .()-]").alias("grouped"),
             F.least(F.floor(F.length(s["value"]) / 4), F.lit(8)).cast("int").alias("length"))
 
-    return F.transform(spans, one)
+    return F.transform(F.filter(spans, lambda s: F.length(s["value"]) >= LEAST_CHARS.get(kind, 1)), one)
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """For each row, the spans of every pattern: `strict` of the four kinds, `weak` of the others."""
     text = F.translate(F.coalesce(text_col, F.lit("")), MARK, NO_MARK)
-    found = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-        "id", *[spans_of(F.col("text"), pattern).alias(kind) for kind, pattern in PATTERNS.items()], spans_of(F.col("text"), WEAK).alias("weak"))
+    patterns = PATTERNS | {"weak": WEAK}
+    found = (docs.select(F.col(id_col).alias("id"), text.alias("text"))
+             .select("id", *[parts_of(F.col("text"), pattern).alias(kind) for kind, pattern in patterns.items()])
+             .select("*", *[running_sums(kind).alias(f"{kind}_groups") for kind in patterns])
+             .select("*", *[ends_of(f"{kind}_groups").alias(f"{kind}_ends") for kind in patterns])
+             .select("id", *[spans_of(kind, f"{kind}_ends").alias(kind) for kind in patterns]))
     strict = F.concat(*[judged(kind, F.col(kind)) for kind in PATTERNS])
     of_kind = lambda kind: F.filter("weak", lambda s: s["value"].rlike(f"^(?:{WEAK_PATTERNS[kind]})$"))
     return found.select("id", strict.alias("strict"), F.concat(*[judged(kind, of_kind(kind)) for kind in WEAK_PATTERNS]).alias("weak"))
@@ -157,8 +181,12 @@ def span_weights(spans: DataFrame) -> list[float]:
 
 
 def accepted(span: Column, weights: list[float]) -> Column:
+    """Whether a weak span is personal data: the classifier says so, and so do the words before it.
+
+    Order and part numbers have the same forms, and nothing but their context tells them apart.
+    """
     features = [F.lit(1), *[span["votes"][k] for k in range(len(LABELERS))], span["grouped"].cast("int"), span["length"] / 8]
-    return sum((F.lit(w) * x for w, x in zip(weights, features, strict=True)), F.lit(0.0)) > 0
+    return (sum((F.lit(w) * x for w, x in zip(weights, features, strict=True)), F.lit(0.0)) > 0) & (span["votes"][LABELERS.index("context")] == 1)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
