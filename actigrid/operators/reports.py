@@ -15,6 +15,8 @@ from actigrid.functions.timeparse import instant_seconds, utc_offset_minutes, wa
 from actigrid.operators.sequence import ordered_scan, runs
 from actigrid.params import DEFAULT_PARAMS, GridParams
 
+SLOT_GROUPS = 64  # groups of slots that a recording's day matrix is built in
+
 
 def _step_chunk(params: GridParams):
     return F.floor(F.col("step") / F.lit(params.chunk_steps))
@@ -235,12 +237,17 @@ def series_days(grid: DataFrame) -> DataFrame:
 
 
 def day_slot_matrix(grid: DataFrame) -> DataFrame:
-    """Per (recording, slot): the day list and each day's anglez and mask in that slot."""
-    days = grid.groupBy("series_id").agg(F.sort_array(F.collect_set("day_index")).alias("days"))
+    """Per (recording, slot): the day list and each day's anglez and mask in that slot.
+
+    The day list is copied for each of SLOT_GROUPS groups of slots, so that a long recording's slots can be
+    joined with it in as many tasks.
+    """
+    days = (grid.groupBy("series_id").agg(F.sort_array(F.collect_set("day_index")).alias("days"))
+            .withColumn("_group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLOT_GROUPS - 1).cast("bigint")))))
     slots = (grid.groupBy("series_id", "daily_step")
              .agg(F.map_from_entries(F.collect_list(
                  F.struct("day_index", F.struct("anglez", "mask")))).alias("_by_day")))
-    joined = slots.join(days, on="series_id", how="inner")
+    joined = slots.withColumn("_group", F.pmod("daily_step", F.lit(SLOT_GROUPS))).join(days, on=["series_id", "_group"], how="inner")
     return joined.select(
         "series_id", "daily_step", "days",
         F.transform("days", lambda d: F.col("_by_day")[d]["anglez"]).alias("anglez_by_day"),
