@@ -10,17 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actigrid.llm.tables import DOCUMENT_COLUMNS, read_table
+from actigrid.llm.tables import DOCUMENT_COLUMNS, cut_lineage, read_table
 
 Q = 12
 EDITS = 0.05  # edits allowed for each character of a passage
 PIECE = 160  # longer passages are searched in overlapping pieces of this many characters
-LEAST_CHARS = 40  # shorter passages are no evidence of a leak and are not searched
+LEAST_CHARS = 40  # shorter passages must occur without edits, as words of their own
+LEAST_EXACT = 5  # and below this they are single words, which say nothing
 BAND = 16  # diagonals between the starts of neighbouring bands, each of which is twice as wide
 PATTERN_CHARS = 20_000_000  # characters of passages searched in one pass; more take more passes
 TEXT_CHARS = 1 << 20  # characters of texts read in one go
@@ -72,9 +74,11 @@ class PassageIndex:
     """Pieces of the passages, and where each q-gram stands in them."""
 
     def __init__(self, passages: list[tuple[int, str]]) -> None:
-        self.pieces = []
+        self.pieces, short = [], {}
         for item, text in passages:
             text = normal(text)
+            if LEAST_EXACT <= len(text) < LEAST_CHARS:
+                short.setdefault(text, set()).add(item)
             if len(text) >= LEAST_CHARS:
                 starts = range(0, max(1, len(text) - PIECE // 2), PIECE // 2) if len(text) > PIECE else [0]
                 self.pieces += [(item, text[min(s, max(0, len(text) - PIECE)):][:PIECE]) for s in starts]
@@ -86,12 +90,26 @@ class PassageIndex:
         self.hashes = every[order]
         self.piece = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
         self.place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        self.short = ahocorasick.Automaton() if short else None
+        for text, items in short.items():
+            self.short.add_word(text, (text, items))
+        if short:
+            self.short.make_automaton()
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
+    def short_leaks(self, text: str) -> set[int]:
+        """Items whose short passage stands in the text and doesn't begin or end inside a word."""
+        found = set()
+        for end, (passage, items) in self.short.iter(text) if self.short else ():
+            start = end - len(passage)
+            inside = start >= 0 and text[start].isalnum() and passage[0].isalnum() or passage[-1].isalnum() and text[end + 1:end + 2].isalnum()
+            found |= set() if inside else items
+        return found
+
     def leaks(self, text: str) -> dict[int, int]:
         """Fewest edits for each item of which a piece stands in the (normal) text."""
-        hashes, found = gram_hashes(text), {}
+        hashes, found = gram_hashes(text), dict.fromkeys(self.short_leaks(text), 0)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[at], "left")
         times = np.searchsorted(self.hashes, hashes[at], "right") - low
@@ -118,18 +136,20 @@ class PassageIndex:
 def find_leaks(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with `leaks`: the passages (item_id, text) in each text, with the edits of the best piece.
 
-    Case and spacing don't count. A null or empty text has no leaks; null and short passages are
-    not searched. Passages go to all executors, PATTERN_CHARS at a time, so that their index has
-    a fixed greatest size; repeated passages are reported once for each item_id.
+    Case and spacing don't count. A null or empty text has no leaks, and null and empty passages are not searched.
+    Passages shorter than LEAST_CHARS are found where they occur unchanged. Passages go to all executors,
+    PATTERN_CHARS at a time; the hits of one pass are stored before the next, so that only one index is held.
+    Repeated passages are reported once for each item_id. An input column named `leaks` is replaced.
     """
-    passages = passages.where(F.length("text") >= LEAST_CHARS).select(F.col("item_id").cast("long"), "text")
+    passages = passages.where(F.length("text") >= LEAST_EXACT).select(F.col("item_id").cast("long"), "text")
     total = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = math.ceil(total / PATTERN_CHARS) or 1
-    spark, columns = docs.sparkSession, []
+    found = None
     for part in range(parts):
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        columns.append(leak_finder(spark, PassageIndex([(row.item_id, row.text) for row in chosen]))(F.col(text_col)))
-    return docs.withColumn("leaks", F.concat(*columns))
+        leaks = leak_finder(docs.sparkSession, PassageIndex([(row.item_id, row.text) for row in chosen]))(F.col(text_col))
+        found = docs.withColumn("leaks", leaks) if found is None else cut_lineage(found).withColumn("leaks", F.concat("leaks", leaks))
+    return found
 
 
 def leak_finder(spark: SparkSession, index: PassageIndex):

@@ -147,23 +147,29 @@ class ByteNetwork:
 
 def train_network(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
                   sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Train on the `sample_texts` labelled texts with the smallest id hashes; None if there are none.
+    """Train on about `sample_texts` labelled texts, equally many of each language, or all of a rare one's; None without any.
 
-    Of each text only SAMPLE_WINDOWS stretches reach the driver, taken at even distances.
+    Of each text only SAMPLE_WINDOWS stretches reach the driver, taken at even distances. What is sampled follows from
+    the texts' hashes, so no task sends more than its part.
     """
-    text = F.lower(text_col)
+    text, label = F.lower(text_col), F.col(label_col).cast("string")
     stretch = lambda i: F.substring(text, (F.length(text) * i / SAMPLE_WINDOWS + 1).cast("int"), F.lit(WINDOW))
-    rows = (docs.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.xxhash64(F.lit(SEED), F.col(id_col)).alias("place"), F.col(label_col).cast("string").alias("label"),
-                    *[stretch(i).alias(f"part{i}") for i in range(SAMPLE_WINDOWS)])
-            .orderBy("place", "label", "part0").limit(sample_texts).collect())
+    totals = {row.label: row["count"] for row in docs.select(label.alias("label")).where("label IS NOT NULL").groupBy("label").count().collect()}
+    if not totals:
+        return None
+    place = F.pmod(F.xxhash64(F.lit(SEED), F.col(id_col), F.col(text_col)), F.lit(1 << 30))
+    reach = F.create_map(*[F.lit(x) for language, n in totals.items() for x in (language, int((1 << 30) * min(1.0, sample_texts / len(totals) / n)))])
+    rows = sorted(docs.where(label.isNotNull() & F.col(text_col).rlike(r"\p{L}") & (place < F.try_element_at(reach, label)))
+                  .select(place.alias("place"), label.alias("label"), *[stretch(i).alias(f"part{i}") for i in range(SAMPLE_WINDOWS)]).collect())
     if not rows:
         return None
     languages = sorted({row.label for row in rows})
     parts = [(row[f"part{i}"].encode()[:WINDOW], languages.index(row.label)) for row in rows for i in range(SAMPLE_WINDOWS)]
     parts = [(part, label) for part, label in parts if len(part) > WINDOW // 4] or parts
-    network = ByteNetwork(languages)
-    network.train(np.concatenate([windows(part or b" ") for part, _ in parts]), np.array([label for _, label in parts]))
+    network, labels = ByteNetwork(languages), np.array([label for _, label in parts])
+    # Windows of rare languages are repeated, so that the network sees every language equally often.
+    chosen = np.concatenate([np.resize(np.flatnonzero(labels == known), np.bincount(labels).max()) for known in np.unique(labels)])
+    network.train(np.concatenate([windows(part or b" ") for part, _ in parts])[chosen], labels[chosen])
     return network
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from actigrid.llm import decontamination, near_duplicates
 
@@ -124,6 +125,19 @@ def test_part_of_a_long_passage_is_a_leak(spark):
     assert [len(r.leaks) for r in decontamination.find_leaks(docs, items).orderBy("doc_id").collect()] == [1, 0]
 
 
+def test_short_passages_are_found_unchanged(spark, monkeypatch):
+    """Against a plain search, in one pass and in several."""
+    draw = random.Random(10)
+    passages = [(i, " ".join(words(draw, draw.randint(2, 6)))[:39].strip()) for i in range(40)]
+    texts = [" ".join([*words(draw, 9), draw.choice(["", "x"]) + passages[i % 40][1] + draw.choice(["", ",", "y"]), *words(draw, 9)]) for i in range(200)]
+    truth = {(i, item, 0) for i, text in enumerate(texts) for item, p in passages if len(p) >= 5 and re.search(rf"(?<!\w){re.escape(p)}(?!\w)", text)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for limit in (decontamination.PATTERN_CHARS, 300):
+        monkeypatch.setattr(decontamination, "PATTERN_CHARS", limit)
+        found = decontamination.find_leaks(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
+        assert len(truth) > 50 and {(r.doc_id, x.item_id, x.edits) for r in found for x in r.leaks} == truth
+
+
 def test_no_passages(spark):
     docs = spark.createDataFrame([(0, "text")], "doc_id long, text string")
     empty = spark.createDataFrame([], "item_id long, text string")
