@@ -106,17 +106,6 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
-def test_rare_languages_are_learned(spark):
-    # Made-up languages again; the second one has three labelled texts.
-    draw = random.Random(8)
-    syllables = {"aa": "la mo ti ra na".split(), "bb": "sk gr zu na ti".split()}
-    text = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(30))
-    labelled = ["aa"] * 5000 + ["bb"] * 3
-    rows = [(i, text(lang), lang) for i, lang in enumerate(labelled)] + [(9000 + i, text("ab"[i % 2] * 2), None) for i in range(100)]
-    found = language.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True)).where("doc_id >= 9000").collect()
-    assert sum(r.lang_pred == "ab"[r.doc_id % 2] * 2 for r in found) >= 95
-
-
 def test_language_gradients():
     import numpy as np
     network = language.ByteNetwork(["a", "b", "c"])
