@@ -33,6 +33,7 @@ WEAK_PATTERNS = {
 }
 WEAK = r"(?<![0-9A-Za-z+.-])(?:" + "|".join(WEAK_PATTERNS.values()) + r")(?![0-9A-Za-z])"
 KINDS = [*PATTERNS, *WEAK_PATTERNS]
+LEAST_CHARS = {"card": 16, "phone": 9}  # shorter matches, such as plain numbers, can't pass and get no votes
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Gazetteer: endings of addresses, calling codes, card issuers and account countries.
 KNOWN = {
@@ -106,7 +107,7 @@ def judged(kind: str, spans: Column) -> Column:
             s["value"].rlike("[ .()-]").alias("grouped"),
             F.least(F.floor(F.length(s["value"]) / 4), F.lit(8)).cast("int").alias("length"))
 
-    return F.transform(spans, one)
+    return F.transform(F.filter(spans, lambda s: F.length(s["value"]) >= LEAST_CHARS.get(kind, 1)), one)
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
