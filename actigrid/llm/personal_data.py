@@ -23,7 +23,7 @@ from actigrid.llm.tables import cut_lineage, read_table
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",  # a run with fewer digits can't pass, nor can any part of it
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WEAK_PATTERNS = {
@@ -33,7 +33,6 @@ WEAK_PATTERNS = {
 }
 WEAK = r"(?<![0-9A-Za-z+.-])(?:" + "|".join(WEAK_PATTERNS.values()) + r")(?![0-9A-Za-z])"
 KINDS = [*PATTERNS, *WEAK_PATTERNS]
-LEAST_CHARS = {"card": 16, "phone": 9}  # shorter matches, such as plain numbers, can't pass and get no votes
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Gazetteer: endings of addresses, calling codes, card issuers and account countries.
 KNOWN = {
@@ -50,28 +49,42 @@ AGAINST = r"(?i)(?:version|isbn|issn|order|invoice|part|page|section|doi|total|r
 LABELERS = ("form", "known", "context", "surroundings")
 CONTEXT = 24  # characters before a span that the context labeler reads
 ROUNDS = 50
+GROUP_PARTS = 128  # parts of a text whose places are summed up together
 MARK, NO_MARK = "\u0001", "\u0002"
 SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
-def spans_of(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their places in code points.
+def parts_of(text: Column, pattern: str) -> Column:
+    """The text cut at its leftmost non-overlapping matches: parts with odd numbers are the matches."""
+    return F.split(F.regexp_replace(text, f"({pattern})", f"{MARK}$1{MARK}"), MARK)
 
-    Every match is put between marks, and the text is split there: parts with odd numbers are
-    the matches, and the lengths of the parts before give their places.
+
+def group_lengths(parts: Column) -> Column:
+    """Code points in each group of GROUP_PARTS parts."""
+    return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(GROUP_PARTS)), lambda first: F.aggregate(
+        F.slice(parts, first, GROUP_PARTS), F.lit(0), lambda total, part: total + F.length(part)))
+
+
+def spans_of(parts: Column, lengths: Column) -> Column:
+    """The matches with their places in code points.
+
+    Places are summed up by group, because a list is copied for each entry that it gets: one list
+    for the whole text would take time that grows with the square of its matches.
     """
-    parts = F.split(F.regexp_replace(text, f"({pattern})", f"{MARK}$1{MARK}"), MARK)
-    numbered = F.transform(parts, lambda part, i: F.struct(i.alias("i"), part.alias("part"), F.left(F.get(parts, i + 1), F.lit(1)).alias("after")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("found"))
+    def in_group(length: Column, group: Column) -> Column:
+        first = group * GROUP_PARTS
+        before = F.aggregate(F.slice(lengths, F.lit(1), group), F.lit(0), lambda total, n: total + n)
+        start = F.struct(before.alias("at"), F.array().cast(SPAN).alias("found"))
+
+        def step(state: Column, i: Column) -> Column:
+            part, end = F.get(parts, i), state["at"] + F.length(F.get(parts, i))
+            span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), F.right(F.get(parts, i - 1), F.lit(CONTEXT)).alias("before"),
+                            F.coalesce(F.left(F.get(parts, i + 1), F.lit(1)), F.lit("")).alias("after"))
+            return F.struct(end.alias("at"), F.when(i % 2 == 1, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"))
 
-    def step(state: Column, x: Column) -> Column:
-        end = state["at"] + F.length(x["part"])
-        span = F.struct(state["at"].alias("start"), end.alias("end"), x["part"].alias("value"), state["before"].alias("before"),
-                        F.coalesce(x["after"], F.lit("")).alias("after"))
-        return F.struct(end.alias("at"), F.right(x["part"], F.lit(CONTEXT)).alias("before"),
-                        F.when(x["i"] % 2 == 1, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"))
+        return F.aggregate(F.sequence(first, F.least(first + GROUP_PARTS, F.size(parts)) - 1), start, step)["found"]
 
-    return F.when(F.size(parts) > 1, F.aggregate(numbered, start, step)["found"]).otherwise(F.array().cast(SPAN))
+    return F.when(F.size(parts) > 1, F.flatten(F.transform(lengths, in_group))).otherwise(F.array().cast(SPAN))
 
 
 def luhn(digits: Column) -> Column:
@@ -107,14 +120,18 @@ def judged(kind: str, spans: Column) -> Column:
             s["value"].rlike("[ .()-]").alias("grouped"),
             F.least(F.floor(F.length(s["value"]) / 4), F.lit(8)).cast("int").alias("length"))
 
-    return F.transform(F.filter(spans, lambda s: F.length(s["value"]) >= LEAST_CHARS.get(kind, 1)), one)
+    return F.transform(spans, one)
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """For each row, the spans of every pattern: `strict` of the four kinds, `weak` of the others."""
     text = F.translate(F.coalesce(text_col, F.lit("")), MARK, NO_MARK)
-    found = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
-        "id", *[spans_of(F.col("text"), pattern).alias(kind) for kind, pattern in PATTERNS.items()], spans_of(F.col("text"), WEAK).alias("weak"))
+    patterns = PATTERNS | {"weak": WEAK}
+    # Each step refers to the columns of the one before, so that no text is cut again for each of its matches.
+    found = (docs.select(F.col(id_col).alias("id"), text.alias("text"))
+             .select("id", *[parts_of(F.col("text"), pattern).alias(kind) for kind, pattern in patterns.items()])
+             .select("*", *[group_lengths(F.col(kind)).alias(f"{kind}_lengths") for kind in patterns])
+             .select("id", *[spans_of(F.col(kind), F.col(f"{kind}_lengths")).alias(kind) for kind in patterns]))
     strict = F.concat(*[judged(kind, F.col(kind)) for kind in PATTERNS])
     of_kind = lambda kind: F.filter("weak", lambda s: s["value"].rlike(f"^(?:{WEAK_PATTERNS[kind]})$"))
     return found.select("id", strict.alias("strict"), F.concat(*[judged(kind, of_kind(kind)) for kind in WEAK_PATTERNS]).alias("weak"))

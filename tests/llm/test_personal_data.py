@@ -1,12 +1,27 @@
-"""The spans of personal data that labelers' votes add."""
+"""Personal data in texts with very many matches, and the spans that labelers' votes add."""
 
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
 from actigrid.llm.personal_data import find_personal_data, reliabilities
+from tests.llm import brute
+
+
+def test_many_matches_take_linear_time(spark):
+    text = lambda n: " ".join(f"10.{i % 250}.{i // 250 % 250}.7 x{i}@mail.org {i}" for i in range(n))
+    seconds = {}
+    for n in (500, 20_000, 40_000):
+        start = time.perf_counter()
+        row = find_personal_data(spark.createDataFrame([(1, text(n))], "doc_id long, text string")).first()
+        seconds[n] = time.perf_counter() - start
+        assert row.n_ip == row.n_email == n
+        if n < 1000:
+            assert row.base_sha256 == brute.digest(brute.personal_data(text(n)))
+    assert seconds[40_000] < 3 * seconds[20_000] + 2 and seconds[40_000] < 30
 
 
 def test_weak_forms_count_where_their_context_supports_them(spark):
