@@ -32,18 +32,22 @@ def write_archive(records: DataFrame, folder: str, least_shared_bytes: int = LEA
     """Archive `records` (record_id long, uri string, payload binary) in a new `folder`.
 
     A null payload counts as empty, a null uri is left out of the header. Rows that share the
-    smallest id of a payload are all responses. An empty table gives an empty archive.
+    smallest id of a payload are all responses. Records without an id are named `none` and come
+    after those with one. Every record bears the time at which the archive is written, in UTC.
+    An empty table gives an empty archive.
     """
     rows = records.select("record_id", "uri", F.coalesce("payload", F.lit(b"")).alias("payload"))
     described = rows.select("record_id", "uri", F.sha2("payload", 256).alias("digest"), base32_sha1(F.col("payload")).alias("sha1"),
                             F.length("payload").cast("long").alias("bytes"))
     first = described.groupBy("digest").agg(F.min("record_id").alias("first_id"))
-    revisit = (F.col("bytes") >= least_shared_bytes) & (F.col("record_id") > F.col("first_id"))
+    later = F.coalesce(F.col("record_id") > F.col("first_id"), F.col("first_id").isNotNull())
+    revisit = (F.col("bytes") >= least_shared_bytes) & later
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    name = lambda value: F.concat(F.lit("<urn:record:"), value.cast("string"), F.lit(">"))
+    name = lambda value: F.concat(F.lit("<urn:record:"), F.coalesce(value.cast("string"), F.lit("none")), F.lit(">"))
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("record_id"))),
+        line("WARC-Record-ID", name(F.col("record_id"))), line("WARC-Date", written),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("uri", r"[\r\n]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(revisit, F.concat(line("WARC-Refers-To", name(F.col("first_id"))), line("WARC-Profile", F.lit(PROFILE)))).otherwise(""),
