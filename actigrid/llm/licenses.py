@@ -29,6 +29,10 @@ NOTICES = (
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("agpl", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -37,6 +41,8 @@ NOTICES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("reserved", "All rights reserved"),
 )
+# Licences that differ by one word: a passage with one of these words holds a notice only if the notice has it too.
+TELLING_WORDS = {"gnu": ("lesser", "affero")}
 
 
 def lower_ascii(text: Column) -> Column:
@@ -68,8 +74,14 @@ def run_words(notice: str, containment: float = CONTAINMENT) -> int:
     return math.floor(len(notice_words(notice)) / containment + 1e-9)
 
 
+def telling_words(words: set[str]) -> tuple[list[str], list[str]]:
+    """Words that a passage with the notice of these `words` must have, and those that it must not."""
+    telling = {word for family, told in TELLING_WORDS.items() if family in words for word in told}
+    return sorted(telling & words), sorted(telling - words)
+
+
 def matching_passages(docs: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """Passages of `docs` (id, text_key, text) that hold at least `containment` of a notice's words.
+    """Passages of `docs` (id, text_key, text) that hold at least `containment` of a notice's words, telling ones included.
 
     Gives id, text_key, label and the share of the notice's words, at least once for each label that a text
     has. The notices are a parameter of a few kilobytes, so the table of their first words is broadcast.
@@ -85,9 +97,10 @@ def matching_passages(docs: DataFrame, notices=NOTICES, containment: float = CON
     firsts = []
     for label, words, longest in sets:
         ranks, needed = sorted(rank[word] for word in words), math.ceil(containment * len(words) - 1e-9)
-        firsts += [(label, ranks, needed, longest, place, first) for place, first in enumerate(ranks[:len(ranks) - needed + 1])]
+        musts, others = ([rank[word] for word in told if word in rank] for told in telling_words(words))
+        firsts += [(label, ranks, needed, longest, musts, others, place, first) for place, first in enumerate(ranks[:len(ranks) - needed + 1])]
     table = docs.sparkSession.createDataFrame(
-        firsts, "label string, notice_ranks array<int>, needed int, longest int, notice_place int, first int")
+        firsts, "label string, notice_ranks array<int>, needed int, longest int, musts array<int>, others array<int>, notice_place int, first int")
     first_words = sorted({order[first[-1]] for first in firsts})
     starts = rf"(?<![a-z0-9])(?:{'|'.join(map(re.escape, first_words))})(?![a-z0-9])"
     # Only texts and blocks with one of the first words are taken apart; `rlike` reads the others once.
@@ -105,13 +118,15 @@ def matching_passages(docs: DataFrame, notices=NOTICES, containment: float = CON
     held = (blocks.withColumn("ranks", F.array_sort(F.transform(F.array_intersect("words", known), lambda word: ranks[word])))
             .select("*", F.posexplode("ranks").alias("place", "first")))
     left = F.least(F.size("notice_ranks") - F.col("notice_place"), F.size("ranks") - F.col("place"))
+    told = lambda words: (F.size(F.array_except("musts", words)) == 0) & ~F.arrays_overlap(words, F.col("others"))
     shared = F.size(F.array_intersect("ranks", "notice_ranks"))
     in_order = F.transform("words", lambda word: F.coalesce(ranks[word], F.lit(-1)))
+    in_run = lambda words: F.when(told(words), F.size(F.array_intersect(words, F.col("notice_ranks")))).otherwise(0)
     in_runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("longest") + 1, F.lit(1))),
-                          lambda at: F.size(F.array_intersect(F.slice(in_order, at, F.col("longest")), F.col("notice_ranks"))))
+                          lambda at: in_run(F.slice(in_order, at, F.col("longest"))))
     return (held.join(F.broadcast(table), "first")
             .where((F.size("ranks") >= F.col("needed")) & (left + F.least("place", "notice_place") >= F.col("needed")))
-            .withColumn("shared", F.when(F.col("is_line") | (shared < F.col("needed")), shared).otherwise(F.array_max(in_runs)))
+            .withColumn("shared", F.when(shared < F.col("needed"), shared).when(F.col("is_line"), in_run(F.col("ranks"))).otherwise(F.array_max(in_runs)))
             .where("shared >= needed")
             .select("id", "text_key", "label", (F.col("shared") / F.size("notice_ranks")).alias("share")))
 

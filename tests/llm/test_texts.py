@@ -127,6 +127,14 @@ def test_wrapped_notices(spark):
     assert len(found) == len(rows) and all(row.labels == row.doc_id for row in found)
 
 
+def test_licences_that_differ_by_one_word(spark):
+    notice = "you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published"
+    texts = {"gpl": notice.format(""), "lgpl": notice.format("Lesser "), "agpl": notice.format("Affero "),
+             "gpl,lgpl": notice.format("") + " by them. " + "word " * 30 + notice.format("Lesser ").replace("\n", " ")}
+    found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert len(found) == len(texts) and all(row.labels == row.doc_id for row in found)
+
+
 @pytest.mark.parametrize("job", [personal_data.find_personal_data, secrets.scan_secrets, quality.judge_documents, licenses.find_licenses])
 def test_empty_table(docs, job):
     assert job(docs.limit(0)).count() == 0
