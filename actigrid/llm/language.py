@@ -7,6 +7,7 @@ numpy by backpropagation through time, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ STEPS = 400
 BATCH = 192
 RATE = 0.02
 SEED = 5
+PLACES = 1 << 40  # range of the hashes by which texts are sampled
 WINDOWS_AT_ONCE = 4096
 EVIDENCE = 8
 
@@ -147,16 +149,20 @@ class ByteNetwork:
 
 def train_network(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
                   sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork | None:
-    """Train on the `sample_texts` labelled texts with the smallest id hashes; None if there are none.
+    """Train on about `sample_texts` labelled texts, equally many of each language, or all of a rare one; None without any.
 
-    Of each text only SAMPLE_WINDOWS stretches reach the driver, taken at even distances.
+    Which texts are taken follows from their hashes alone, so what the tasks send does not grow with their number. Of
+    each text only SAMPLE_WINDOWS stretches reach the driver, taken at even distances.
     """
-    text = F.lower(text_col)
+    text, label = F.lower(text_col), F.col(label_col).cast("string")
     stretch = lambda i: F.substring(text, (F.length(text) * i / SAMPLE_WINDOWS + 1).cast("int"), F.lit(WINDOW))
-    rows = (docs.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.xxhash64(F.lit(SEED), F.col(id_col)).alias("place"), F.col(label_col).cast("string").alias("label"),
-                    *[stretch(i).alias(f"part{i}") for i in range(SAMPLE_WINDOWS)])
-            .orderBy("place", "label", "part0").limit(sample_texts).collect())
+    totals = docs.where(label.isNotNull()).groupBy(label.alias("label")).count().collect()
+    place = F.pmod(F.xxhash64(F.lit(SEED), F.col(id_col), F.crc32(F.encode(F.left(text_col, F.lit(WINDOW)), "UTF-8"))), F.lit(PLACES))
+    taken = F.lit(False)
+    for row in totals:
+        taken |= (label == row.label) & (place < math.ceil(PLACES * min(1.0, sample_texts / len(totals) / row["count"])))
+    rows = sorted(docs.where(taken).where(F.col(text_col).rlike(r"\p{L}"))
+                  .select(place.alias("place"), label.alias("label"), *[stretch(i).alias(f"part{i}") for i in range(SAMPLE_WINDOWS)]).collect())
     if not rows:
         return None
     languages = sorted({row.label for row in rows})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,17 @@ def test_archive_round_trip(spark):
         assert int(head.split(b"Content-Length: ")[1].split(b"\r\n")[0]) == len(body) - 4
 
 
+def test_archived_records_without_an_id(spark):
+    folder = scratch_path(spark, "archive-test")
+    rows = [(None, None, b"a"), (5, "u", b"a"), (None, "v", b"b"), (None, "w", b"b")]
+    archive.write_archive(spark.createDataFrame(rows, "record_id long, uri string, payload binary"), folder)
+    headers = [row.header for row in archive.read_records(spark, folder).collect()]
+    assert len(headers) == 4 and all(re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", header) for header in headers)
+    assert sum("<urn:record:none>" in header for header in headers) == 3
+    revisits = [header for header in headers if "WARC-Type: revisit" in header]
+    assert len(revisits) == 1 and "WARC-Refers-To: <urn:record:5>" in revisits[0]
+
+
 def test_empty_archive(spark):
     folder = scratch_path(spark, "archive-test")
     archive.write_archive(spark.createDataFrame([], "record_id long, uri string, payload binary"), folder)
@@ -106,6 +118,17 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up languages again; the second one has three labelled texts.
+    draw = random.Random(8)
+    syllables = {"aa": "la mo ti ra na".split(), "bb": "sk gr zu na ti".split()}
+    text = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(30))
+    labelled = ["aa"] * 5000 + ["bb"] * 3
+    rows = [(i, text(lang), lang) for i, lang in enumerate(labelled)] + [(9000 + i, text("ab"[i % 2] * 2), None) for i in range(100)]
+    found = language.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True)).where("doc_id >= 9000").collect()
+    assert sum(r.lang_pred == "ab"[r.doc_id % 2] * 2 for r in found) >= 95
+
+
 def test_language_gradients():
     import numpy as np
     network = language.ByteNetwork(["a", "b", "c"])
