@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
 from actigrid.functions.timeparse import wall_time
-from actigrid.operators import activity, copies, hidden_states, reports, rhythm
+from actigrid.operators import activity, copies, hidden_states, norms, reports, rhythm
+from actigrid.operators import similar_days as similar
 from actigrid.operators.drift import compare_features
 from actigrid.operators.events import event_intervals as _event_intervals
 from actigrid.operators.events import impute_bounds, imputed_events as _imputed_events
@@ -27,13 +28,14 @@ from actigrid.operators.samples import label_samples
 from actigrid.operators.slots import slot_stage
 from actigrid.params import DEFAULT_PARAMS, DEFAULT_STUDY_DAYS, GridParams
 from actigrid.plans.feature_table import feature_table, labelled_samples, whole_day_grid as _whole_day_grid
-from actigrid.session import checkpoint_root
+from actigrid.session import checkpoint_root, scratch_path
 from actigrid.sources.tables import (EVENTS_TABLE, NONWEAR_SCHEMA, NONWEAR_TABLE, REPLAY_TABLE, SAMPLES_TABLE,
                                      TRIAL_TABLE, UNLABELLED_TABLE, filter_series,
                                      read_raw_events, read_raw_samples, table_path, type_samples,
                                      typed_events, typed_samples)
 
 P = DEFAULT_PARAMS
+STUDY_TABLES = (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE)
 ALL_SAMPLE_TABLES = (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE, REPLAY_TABLE)
 
 
@@ -350,7 +352,7 @@ def nonwear_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def _of_each_table(spark: SparkSession, data_dir: str, job) -> DataFrame:
     """A job's result on the clocked samples of each of three tables by itself; `source` names the table."""
     tables = [job(_clocked(spark, data_dir, table), P).select(F.lit(table).alias("source"), "*")
-              for table in (SAMPLES_TABLE, UNLABELLED_TABLE, TRIAL_TABLE)]
+              for table in STUDY_TABLES]
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -369,6 +371,20 @@ def activity_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_each_table(spark, data_dir, activity.activity_change_points)
 
 
+def activity_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How active people are at each hour of the week, from a stored summary that the three studies are merged into in turn."""
+    folder, stored = scratch_path(spark, "activity-norms"), None
+    for table in STUDY_TABLES:
+        stored = norms.add_study(spark, _clocked(spark, data_dir, table), stored, f"{folder}/with_{table}", P)
+    return norms.activity_norms(spark.read.parquet(stored))
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every recorded day, the days of other recordings whose activity follows the most similar course."""
+    checkpoint_root(spark)
+    return similar.similar_days(_of_each_table(spark, data_dir, similar.day_profiles).checkpoint())
+
+
 def copied_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of readings that occur more than once in any of the sample tables: replayed buffers, double uploads."""
     checkpoint_root(spark)
