@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import horizontal_accel, vertical_accel
 from actigrid.functions.timeparse import wall_time
-from actigrid.operators import activity, copies, hidden_states, norms, reports, rhythm
+from actigrid.operators import activity, copies, hidden_states, nights, norms, reports, rhythm
 from actigrid.operators import similar_days as similar
 from actigrid.operators.drift import compare_features
 from actigrid.operators.events import event_intervals as _event_intervals
@@ -418,6 +418,16 @@ def sleep_period_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rhythm.sleep_period_windows(_clocked(spark, data_dir), P)
 
 
+def night_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored night beside the sleep that arm movement shows, to find onsets and wakeups scored wrongly."""
+    return nights.score_check(nightly_sleep_summary(spark, data_dir), sleep_period_windows(spark, data_dir), P)
+
+
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular each wearer's sleep is from day to day, and how far it shifts on free days."""
+    return nights.sleep_regularity(sleep_state_labels(spark, data_dir), nightly_sleep_summary(spark, data_dir), P)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature is spread differently over labelled and unlabelled recordings."""
     return compare_features(sleep_feature_table(spark, data_dir), inference_feature_table(spark, data_dir))

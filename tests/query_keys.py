@@ -51,6 +51,7 @@ KEYS = {
     "nonwear_recall": ["series_id"],
     "rest_activity_rhythm": ["source", "series_id"],
     "sleep_period_windows": ["series_id", "night"],
+    "sleep_regularity": ["series_id"],
     "nonwear_periods": ["series_id", "start_index"],
     "movement_slot_profile": ["series_id", "daily_step"],
     "day_slot_matrix": ["series_id", "daily_step"],
