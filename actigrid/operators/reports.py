@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from actigrid.functions.numeric import ratio
 from actigrid.functions.timeparse import instant_seconds, utc_offset_minutes, wall_time
+from actigrid.operators.grid import day_label_columns
 from actigrid.operators.sequence import ordered_scan, runs
 from actigrid.params import DEFAULT_PARAMS, GridParams
 
@@ -230,10 +231,14 @@ def cohort_slot_profile(grid: DataFrame) -> DataFrame:
 
 
 def series_days(grid: DataFrame) -> DataFrame:
-    """Distinct (recording, day_index, day label) with grid rows per combination."""
-    return (grid.groupBy("series_id", "day_index", "time_label")
+    """Distinct (recording, day_index, day label) with grid rows per combination.
+
+    Rows are counted by date before they get labels: numbers are summed up in a hash table, text would be sorted.
+    """
+    dates = grid.groupBy("series_id", "day_index", "year", "month", "day").agg(F.count(F.lit(1)).alias("_rows"))
+    return (dates.withColumns(day_label_columns()).groupBy("series_id", "day_index", "time_label")
             .agg(F.first("mask_label").alias("mask_label"), F.first("delta_label").alias("delta_label"),
-                 F.count(F.lit(1)).alias("grid_rows")))
+                 F.sum("_rows").alias("grid_rows")))
 
 
 def day_slot_matrix(grid: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from actigrid.operators.sequence import ordered_scan
+from actigrid.plans import queries as q
 
 
 def _physical(df) -> list[str]:
@@ -37,3 +38,8 @@ def test_chunks_of_numbers_are_summed_up_without_a_sort(spark):
     scanned = ordered_scan(rows, ["series_id"], "chunk", ["step"], lag_cols=["x"], lead_cols=["x"], ffill_cols=["x"], first_cols=["x"])
     assert not [line for line in _physical(scanned) if "SortAggregate" in line]
     assert [r.prev_x for r in scanned.orderBy("step").collect()] == [None, *[i % 7 for i in range(99)]]
+
+
+def test_days_are_counted_before_they_get_labels(spark, small_dir):
+    for path in _above_samples(q.series_days(spark, small_dir)):
+        assert _first(path, r"HashAggregate\(keys=.*year#") < _first(path, "SortAggregate")
