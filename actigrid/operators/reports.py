@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from actigrid.functions.numeric import ratio
 from actigrid.functions.timeparse import instant_seconds, utc_offset_minutes, wall_time
 from actigrid.operators.grid import day_label_columns
+from actigrid.operators.samples import distinct_steps
 from actigrid.operators.sequence import ordered_scan, runs
 from actigrid.params import DEFAULT_PARAMS, GridParams
 
@@ -52,14 +53,18 @@ def step_gaps(raw_samples: DataFrame, params: GridParams = DEFAULT_PARAMS) -> Da
 
 
 def reading_dropouts(samples: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
-    """Runs of consecutive samples (in step order) whose anglez is null."""
-    rows = samples.withColumns({"_chunk": _step_chunk(params), "_missing": F.col("anglez").isNull()})
+    """Runs of consecutive samples (in step order) whose anglez is null.
+
+    samples: typed samples, repeats allowed.
+    """
+    rows = distinct_steps(samples.select("series_id", "step", F.col("anglez").isNull().alias("_missing"),
+                                         F.col("enmo").isNull().alias("_no_enmo")), params)
     numbered = runs(rows, ["series_id"], "_chunk", ["step"], flag="_missing")
     return (numbered.where(F.col("run_id").isNotNull())
             .groupBy("series_id", "run_id")
             .agg(F.min("step").alias("start_step"), F.max("step").alias("end_step"),
                  F.count(F.lit(1)).alias("samples"),
-                 F.count(F.when(F.col("enmo").isNull(), 1)).alias("null_enmo"))
+                 F.count(F.when(F.col("_no_enmo"), 1)).alias("null_enmo"))
             .select("series_id", "start_step", "end_step", "samples", "null_enmo"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from actigrid.operators.sequence import ordered_scan
 from actigrid.plans import queries as q
 
@@ -40,6 +42,13 @@ def test_chunks_of_numbers_are_summed_up_without_a_sort(spark):
     assert [r.prev_x for r in scanned.orderBy("step").collect()] == [None, *[i % 7 for i in range(99)]]
 
 
+@pytest.mark.parametrize("job", [q.reading_dropouts])
+def test_repeats_are_dropped_where_the_scan_needs_the_samples(spark, small_dir, job):
+    for path in _above_samples(job(spark, small_dir)):
+        shuffle = path[_first(path, "Exchange")]
+        assert "_chunk#" in shuffle and "step#" not in shuffle
+
+
 def test_days_are_counted_before_they_get_labels(spark, small_dir):
     for path in _above_samples(q.series_days(spark, small_dir)):
         assert _first(path, r"HashAggregate\(keys=.*year#") < _first(path, "SortAggregate")
