@@ -52,3 +52,8 @@ def test_repeats_are_dropped_where_the_scan_needs_the_samples(spark, small_dir,
 def test_days_are_counted_before_they_get_labels(spark, small_dir):
     for path in _above_samples(q.series_days(spark, small_dir)):
         assert _first(path, r"HashAggregate\(keys=.*year#") < _first(path, "SortAggregate")
+
+
+def test_only_broken_samples_are_shuffled(spark, small_dir):
+    for path in _above_samples(q.sample_quarantine(spark, small_dir)):
+        assert _first(path, "Generate") < _first(path, "Exchange")
