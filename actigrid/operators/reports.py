@@ -26,11 +26,9 @@ def _step_chunk(params: GridParams):
 
 def clock_offset_changes(raw_samples: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
     """Samples whose UTC offset differs from the previous sample's (daylight-saving switches)."""
-    rows = (raw_samples.where(wall_time("timestamp").isNotNull())
-            .dropDuplicates(["series_id", "step"])
-            .select("series_id", "step", wall_time("timestamp").alias("event_start"),
-                    utc_offset_minutes("timestamp").alias("offset_min"))
-            .withColumn("_chunk", _step_chunk(params)))
+    rows = distinct_steps(raw_samples.select("series_id", "step", wall_time("timestamp").alias("event_start"),
+                                             utc_offset_minutes("timestamp").alias("offset_min"))
+                          .where(F.col("event_start").isNotNull()), params)
     scanned = ordered_scan(rows, ["series_id"], "_chunk", ["step"], lag_cols=["offset_min"])
     return (scanned.where(F.col("prev_offset_min").isNotNull()
                           & (F.col("prev_offset_min") != F.col("offset_min")))
