@@ -39,10 +39,7 @@ def clock_offset_changes(raw_samples: DataFrame, params: GridParams = DEFAULT_PA
 
 def step_gaps(raw_samples: DataFrame, params: GridParams = DEFAULT_PARAMS) -> DataFrame:
     """Runs of steps never delivered: consecutive steps a < b with b - a > 1."""
-    rows = (raw_samples.where(F.col("step").isNotNull())
-            .dropDuplicates(["series_id", "step"])
-            .select("series_id", "step", instant_seconds("timestamp").alias("instant"))
-            .withColumn("_chunk", _step_chunk(params)))
+    rows = distinct_steps(raw_samples.select("series_id", "step", instant_seconds("timestamp").alias("instant")), params)
     scanned = ordered_scan(rows, ["series_id"], "_chunk", ["step"], lead_cols=["step", "instant"])
     return (scanned.where(F.col("next_step") - F.col("step") > 1)
             .select("series_id", F.col("step").alias("last_step"), F.col("next_step").alias("next_step"),

@@ -42,7 +42,7 @@ def test_chunks_of_numbers_are_summed_up_without_a_sort(spark):
     assert [r.prev_x for r in scanned.orderBy("step").collect()] == [None, *[i % 7 for i in range(99)]]
 
 
-@pytest.mark.parametrize("job", [q.clock_offset_changes, q.reading_dropouts])
+@pytest.mark.parametrize("job", [q.step_gaps, q.clock_offset_changes, q.reading_dropouts])
 def test_repeats_are_dropped_where_the_scan_needs_the_samples(spark, small_dir, job):
     for path in _above_samples(job(spark, small_dir)):
         shuffle = path[_first(path, "Exchange")]
