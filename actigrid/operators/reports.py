@@ -335,8 +335,13 @@ def proximity_score_histogram(scores: DataFrame) -> DataFrame:
 
 
 def events_off_series(imputed: DataFrame, samples: DataFrame) -> DataFrame:
-    """Imputed events that label nothing: unknown step, or no sample at that step."""
-    keys = samples.select("series_id", F.col("step").alias("step2"))
+    """Imputed events that label nothing: unknown step, or no sample at that step.
+
+    samples: typed samples, repeats allowed. Only those at an event's step are kept, before anything is shuffled
+    where the events are few.
+    """
+    steps = imputed.where(F.col("step2").isNotNull()).select("series_id", "step2").distinct()
+    keys = samples.select("series_id", F.col("step").alias("step2")).join(steps, ["series_id", "step2"]).distinct()
     null_step = imputed.where(F.col("step2").isNull()).withColumn("reason", F.lit("null_step"))
     missing = (imputed.where(F.col("step2").isNotNull())
                .join(keys, on=["series_id", "step2"], how="left_anti")
