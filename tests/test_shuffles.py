@@ -59,7 +59,7 @@ def test_only_broken_samples_are_shuffled(spark, small_dir):
         assert _first(path, "Generate") < _first(path, "Exchange")
 
 
-@pytest.mark.parametrize("job", [q.events_off_series])
+@pytest.mark.parametrize("job", [q.event_quarantine, q.events_off_series])
 def test_samples_without_an_event_are_not_shuffled(spark, small_dir, job):
     for path in _above_samples(job(spark, small_dir)):
         assert _first(path, r"BroadcastHashJoin.*Inner") < _first(path, "Exchange")
