@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from actigrid.operators.samples import attach_events
 from actigrid.operators.sequence import ordered_scan
 from actigrid.plans import queries as q
 
@@ -63,3 +64,18 @@ def test_only_broken_samples_are_shuffled(spark, small_dir):
 def test_samples_without_an_event_are_not_shuffled(spark, small_dir, job):
     for path in _above_samples(job(spark, small_dir)):
         assert _first(path, r"BroadcastHashJoin.*Inner") < _first(path, "Exchange")
+
+
+def test_all_branches_of_the_whole_day_grid_can_share_one_scan(spark, small_dir):
+    scans = [line for line in _physical(q.whole_day_grid(spark, small_dir)) if "Scan parquet" in line and "accel_samples" in line]
+    assert len(scans) > 1 and len({line[line.index("ReadSchema"):] for line in scans}) == 1
+
+
+def test_repeated_samples_keep_the_last_event_of_their_step(spark):
+    samples = spark.sql("SELECT 'a' AS series_id, step, timestamp_ntz'2024-01-01 00:00:00' AS event_start, 1D AS anglez, 0D AS enmo "
+                        "FROM VALUES (5L), (5L), (6L), (6L), (8L) AS t(step)")
+    events = spark.sql("SELECT 'a' AS series_id, night, event, step2, target, 11 AS target_sw, timestamp_ntz'2024-01-01 01:00:00' AS event_end "
+                       "FROM VALUES (1L, 'wakeup', 5L, 1), (1L, 'onset', 5L, 0), (2L, 'onset', 7L, 0), (2L, 'wakeup', 8L, 1) AS t(night, event, step2, target)")
+    for whole_rows in (False, True):
+        rows = attach_events(samples, events, whole_rows=whole_rows).orderBy("step").collect()
+        assert [(r.step, r.ev_target) for r in rows] == [(5, 1), (6, None), (8, 1)]
