@@ -71,6 +71,19 @@ def test_all_branches_of_the_whole_day_grid_can_share_one_scan(spark, small_dir)
     assert len(scans) > 1 and len({line[line.index("ReadSchema"):] for line in scans}) == 1
 
 
+def test_slot_columns_of_the_feature_table_share_a_sort_and_come_before_text(spark, small_dir):
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        lines = _physical(q.sleep_feature_table(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    passes = [i for i, line in enumerate(lines) if re.search(r"Window \[.*\], \[series_id#\d+, daily_step#\d+L?\]", line)]
+    assert passes and all("[day_index#" in lines[i] for i in passes)
+    labels = [i for i, line in enumerate(lines) if "concat(ts_" in line]
+    assert labels and max(labels) < passes[0]
+
+
 def test_repeated_samples_keep_the_last_event_of_their_step(spark):
     samples = spark.sql("SELECT 'a' AS series_id, step, timestamp_ntz'2024-01-01 00:00:00' AS event_start, 1D AS anglez, 0D AS enmo "
                         "FROM VALUES (5L), (5L), (6L), (6L), (8L) AS t(step)")
